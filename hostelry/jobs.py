@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.plans import availability
+from hostelry.plans import availability, billing, bookings, listings, reports
 from hostelry.sources.snapshot import Tables
 
 AS_OF = "2024-06-30"
@@ -49,3 +49,229 @@ def quote_stays(spark: SparkSession, root: str) -> DataFrame:
 
 def admit_requests(spark: SparkSession, root: str) -> DataFrame:
     return availability.admit_requests(_t(spark, root))
+
+
+# Reports -------------------------------------------------------------------
+
+MONTH_START = "2023-01-01"
+EXPORT_END = "2024-06-30"
+BOOKING_END = "2024-12-31"
+
+
+def occupancy_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.occupancy_rate(_t(spark, root))
+
+
+def revenue_kpis(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return reports.revenue_kpis(_t(spark, root), as_of)
+
+
+def movement_counts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return reports.movement_counts(_t(spark, root), as_of)
+
+
+def room_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.room_status_counts(_t(spark, root))
+
+
+def lost_found_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lost_found_status_counts(_t(spark, root))
+
+
+def open_work_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.open_work_counts(_t(spark, root))
+
+
+def receivables(spark: SparkSession, root: str) -> DataFrame:
+    return reports.receivables(_t(spark, root))
+
+
+def dashboard(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return reports.dashboard(_t(spark, root), as_of)
+
+
+def revenue_daily(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END) -> DataFrame:
+    return reports.revenue_daily(_t(spark, root), start, end)
+
+
+def revenue_by_method(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END) -> DataFrame:
+    return reports.revenue_by_method(_t(spark, root), start, end)
+
+
+def revenue_totals(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END) -> DataFrame:
+    return reports.revenue_totals(_t(spark, root), start, end)
+
+
+def occupancy_daily(spark: SparkSession, root: str, start=MONTH_START, end=BOOKING_END) -> DataFrame:
+    return reports.occupancy_daily(_t(spark, root), start, end)
+
+
+def occupancy_by_room_type(spark: SparkSession, root: str, start=MONTH_START, end=BOOKING_END) -> DataFrame:
+    return reports.occupancy_by_room_type(_t(spark, root), start, end)
+
+
+def occupancy_summary(spark: SparkSession, root: str, start=MONTH_START, end=BOOKING_END) -> DataFrame:
+    return reports.occupancy_summary(_t(spark, root), start, end)
+
+
+def payments_report(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END) -> DataFrame:
+    return reports.payments_report(_t(spark, root), start, end)
+
+
+def lost_found_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lost_found_report(_t(spark, root))
+
+
+def housekeeping_performance(spark: SparkSession, root: str, start="2024-01-01", end=EXPORT_END) -> DataFrame:
+    return reports.housekeeping_performance(_t(spark, root), start, end)
+
+
+# Lists, searches and queues ------------------------------------------------
+
+def list_bookings(spark: SparkSession, root: str, status=None, search="KA") -> DataFrame:
+    return listings.list_bookings(_t(spark, root), status=status, search=search)
+
+
+def paginate_bookings(spark: SparkSession, root: str, page=3, limit=500) -> DataFrame:
+    return listings.paginate_bookings(_t(spark, root), page, limit)
+
+
+def arrivals(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return listings.arrivals(_t(spark, root), as_of)
+
+
+def departures(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return listings.departures(_t(spark, root), as_of)
+
+
+def overdue_arrivals(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return listings.overdue_arrivals(_t(spark, root), as_of)
+
+
+def booking_calendar(spark: SparkSession, root: str, start="2024-06-01", end="2024-07-31") -> DataFrame:
+    return listings.booking_calendar(_t(spark, root), start, end)
+
+
+def booking_folios(spark: SparkSession, root: str) -> DataFrame:
+    return listings.booking_folios(_t(spark, root))
+
+
+def bookings_by_ref(spark: SparkSession, root: str) -> DataFrame:
+    return listings.bookings_by_ref(_t(spark, root))
+
+
+def search_guests(spark: SparkSession, root: str, search="ma", vip_only=False) -> DataFrame:
+    return listings.search_guests(_t(spark, root), search, vip_only)
+
+
+def guest_history(spark: SparkSession, root: str) -> DataFrame:
+    return listings.guest_history(_t(spark, root))
+
+
+def list_payments(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END, method=None,
+                  type_=None) -> DataFrame:
+    return listings.list_payments(_t(spark, root), start, end, method, type_)
+
+
+def list_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return listings.list_rooms(_t(spark, root))
+
+
+def room_type_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return listings.room_type_catalog(_t(spark, root))
+
+
+def add_room_images(spark: SparkSession, root: str) -> DataFrame:
+    return listings.add_room_images(_t(spark, root))
+
+
+def list_pricing_rules(spark: SparkSession, root: str) -> DataFrame:
+    return listings.list_pricing_rules(_t(spark, root))
+
+
+def housekeeping_queue(spark: SparkSession, root: str) -> DataFrame:
+    return listings.housekeeping_queue(_t(spark, root))
+
+
+def room_cleaning_overview(spark: SparkSession, root: str) -> DataFrame:
+    return listings.room_cleaning_overview(_t(spark, root))
+
+
+def maintenance_queue(spark: SparkSession, root: str) -> DataFrame:
+    return listings.maintenance_queue(_t(spark, root))
+
+
+def search_lost_found(spark: SparkSession, root: str, search="PHONE") -> DataFrame:
+    return listings.search_lost_found(_t(spark, root), search)
+
+
+def list_staff(spark: SparkSession, root: str, search="a") -> DataFrame:
+    return listings.list_staff(_t(spark, root), search=search)
+
+
+def contact_inbox(spark: SparkSession, root: str) -> DataFrame:
+    return listings.contact_inbox(_t(spark, root))
+
+
+# Billing -------------------------------------------------------------------
+
+def post_payments(spark: SparkSession, root: str) -> DataFrame:
+    return billing.post_payments(_t(spark, root))
+
+
+def post_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return billing.post_refunds(_t(spark, root))
+
+
+def apply_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return billing.apply_discounts(_t(spark, root))
+
+
+def post_extra_charges(spark: SparkSession, root: str) -> DataFrame:
+    return billing.post_extra_charges(_t(spark, root))
+
+
+def build_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return billing.build_invoices(_t(spark, root))
+
+
+def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return billing.ledger_reconciliation(_t(spark, root))
+
+
+# Booking workflows -----------------------------------------------------------
+
+def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.cancel_bookings(_t(spark, root))
+
+
+def guest_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.guest_cancellations(_t(spark, root))
+
+
+def mark_no_shows(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.mark_no_shows(_t(spark, root))
+
+
+def check_in_guests(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.check_in_guests(_t(spark, root))
+
+
+def checkout_billing(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.checkout_billing(_t(spark, root))
+
+
+def upgrade_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.upgrade_rooms(_t(spark, root))
+
+
+def apply_booking_edits(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.apply_booking_edits(_t(spark, root))
+
+
+def replay_booking_commands(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.replay_booking_commands(_t(spark, root))
+
+
+def latest_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.latest_invoices(_t(spark, root))
