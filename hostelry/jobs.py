@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.plans import availability, billing, bookings, listings, reports
+from hostelry.plans import analytics, availability, billing, bookings, governance, intake, listings, operations, reports
+from hostelry.session import scratch_path
+from hostelry.sources import quality
 from hostelry.sources.snapshot import Tables
 
 AS_OF = "2024-06-30"
@@ -275,3 +277,144 @@ def replay_booking_commands(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_invoices(spark: SparkSession, root: str) -> DataFrame:
     return bookings.latest_invoices(_t(spark, root))
+
+
+# Intake --------------------------------------------------------------------
+
+def resolve_guests(spark: SparkSession, root: str) -> DataFrame:
+    return intake.resolve_guests(_t(spark, root))
+
+
+def web_booking_intake(spark: SparkSession, root: str) -> DataFrame:
+    return intake.web_booking_intake(_t(spark, root))
+
+
+def desk_booking_intake(spark: SparkSession, root: str) -> DataFrame:
+    return intake.desk_booking_intake(_t(spark, root))
+
+
+def assign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return intake.assign_keys(_t(spark, root))
+
+
+def append_guests(spark: SparkSession, root: str) -> DataFrame:
+    return intake.append_guests(_t(spark, root))
+
+
+def apply_guest_patches(spark: SparkSession, root: str) -> DataFrame:
+    return intake.apply_guest_patches(_t(spark, root))
+
+
+# Rooms, housekeeping, maintenance, lost and found -----------------------------
+
+def room_status_board(spark: SparkSession, root: str) -> DataFrame:
+    return operations.room_status_board(_t(spark, root))
+
+
+def replay_housekeeping(spark: SparkSession, root: str) -> DataFrame:
+    return operations.replay_housekeeping(_t(spark, root))
+
+
+def replay_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    return operations.replay_maintenance(_t(spark, root))
+
+
+def replay_lost_found(spark: SparkSession, root: str) -> DataFrame:
+    return operations.replay_lost_found(_t(spark, root))
+
+
+def staff_open_work(spark: SparkSession, root: str) -> DataFrame:
+    return operations.staff_open_work(_t(spark, root))
+
+
+# Governance and settings ---------------------------------------------------------
+
+def audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    return governance.audit_trail(_t(spark, root))
+
+
+def activity_log(spark: SparkSession, root: str, staff_id=None) -> DataFrame:
+    return governance.activity_log(_t(spark, root), staff_id)
+
+
+def authorize_commands(spark: SparkSession, root: str) -> DataFrame:
+    return governance.authorize_commands(_t(spark, root))
+
+
+def update_roster(spark: SparkSession, root: str) -> DataFrame:
+    return governance.update_roster(_t(spark, root))
+
+
+def upsert_settings(spark: SparkSession, root: str) -> DataFrame:
+    return governance.upsert_settings(_t(spark, root))
+
+
+def settings_map(spark: SparkSession, root: str) -> DataFrame:
+    return governance.settings_map(_t(spark, root), public=True)
+
+
+def seed_missing_rows(spark: SparkSession, root: str) -> DataFrame:
+    return governance.seed_missing_rows(_t(spark, root))
+
+
+def list_amenities(spark: SparkSession, root: str) -> DataFrame:
+    return governance.list_amenities(_t(spark, root))
+
+
+def list_gallery(spark: SparkSession, root: str) -> DataFrame:
+    return governance.list_gallery(_t(spark, root))
+
+
+def delete_pricing_rules(spark: SparkSession, root: str) -> DataFrame:
+    return governance.delete_pricing_rules(_t(spark, root))
+
+
+# Analytics -------------------------------------------------------------------------
+
+def nightly_occupancy(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END) -> DataFrame:
+    return analytics.nightly_occupancy(_t(spark, root), start, end)
+
+
+def availability_calendar(spark: SparkSession, root: str, start="2024-07-01", end="2024-09-28") -> DataFrame:
+    return analytics.availability_calendar(_t(spark, root), start, end)
+
+
+def price_calendar(spark: SparkSession, root: str, start="2024-07-01", end="2024-12-31") -> DataFrame:
+    return analytics.price_calendar(_t(spark, root), start, end)
+
+
+def guest_value(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.guest_value(_t(spark, root))
+
+
+def guest_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.guest_identity_clusters(_t(spark, root))
+
+
+def distinct_guests_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.distinct_guests_monthly(_t(spark, root))
+
+
+def no_show_risk(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.no_show_risk(_t(spark, root))
+
+
+# Snapshots, validation and exports ---------------------------------------------------
+
+def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return quality.load_snapshot(_t(spark, root), out_root or scratch_path(spark, "snapshot"))
+
+
+def validate_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    if out_root is None:
+        return quality.validate_tables(t)
+    return quality.quarantine(t, out_root)
+
+
+def export_month_partitions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return quality.export_month_partitions(_t(spark, root), out_root or scratch_path(spark, "export"))
+
+
+def catalogue_image_files(spark: SparkSession, root: str, files_root: str | None = None) -> DataFrame:
+    return quality.catalogue_image_files(_t(spark, root), files_root)
