@@ -418,3 +418,28 @@ def export_month_partitions(spark: SparkSession, root: str, out_root: str | None
 
 def catalogue_image_files(spark: SparkSession, root: str, files_root: str | None = None) -> DataFrame:
     return quality.catalogue_image_files(_t(spark, root), files_root)
+
+
+# Streams -------------------------------------------------------------------------------
+#
+# Each stream job reads its source as a stream until it is drained, keeps its
+# checkpoint and per-batch output in a fresh folder under the session's
+# checkpoint root, and returns the final view.
+
+def stream_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    from hostelry.streaming import live
+    base = scratch_path(spark, "revenue-stream")
+    return live.stream_revenue_daily(spark, f"{root}/payments.parquet", f"{base}/out", f"{base}/checkpoint")
+
+
+def stream_booking_state(spark: SparkSession, root: str) -> DataFrame:
+    from hostelry.streaming import live
+    base = scratch_path(spark, "booking-stream")
+    return live.stream_booking_state(spark, root, f"{root}/request_log.parquet", f"{base}/state",
+                                     f"{base}/checkpoint")
+
+
+def stream_room_board(spark: SparkSession, root: str) -> DataFrame:
+    from hostelry.streaming import live
+    base = scratch_path(spark, "room-stream")
+    return live.stream_room_board(spark, root, f"{root}/request_log.parquet", f"{base}/state", f"{base}/checkpoint")
