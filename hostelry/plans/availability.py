@@ -244,3 +244,13 @@ def admission(t: Tables) -> DataFrame:
 def admit_requests(t: Tables) -> DataFrame:
     return admission(t).select("seq", "room_type_id", F.col("reject_reason").isNull().alias("admitted"),
                                "reject_reason")
+
+
+# Reference SQL (DuckDB, over views named after the tables) ----------------------------
+
+SELLABLE_CAPACITY_SQL = """
+SELECT t.id AS room_type_id, COUNT(r.id) AS capacity
+FROM room_types t
+LEFT JOIN rooms r ON r.room_type_id = t.id AND r.is_active AND r.status <> 'out_of_order'
+GROUP BY t.id
+"""

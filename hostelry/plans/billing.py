@@ -144,3 +144,34 @@ def ledger_reconciliation(t: Tables) -> DataFrame:
     return j.select("booking_id", "amount_paid", ledger_sum.alias("ledger_sum"), paid_gap.alias("paid_gap"),
                     "extra_charges", charge_sum.alias("charge_sum"), charge_gap.alias("charge_gap")) \
         .filter((F.col("paid_gap") != 0) | (F.col("charge_gap") != 0))
+
+
+# Reference SQL (DuckDB, over views named after the tables) ----------------------------
+
+BUILD_INVOICES_SQL = """
+WITH x AS (SELECT booking_id, SUM(amount * COALESCE(quantity, 1)) AS extras FROM extra_charges GROUP BY 1)
+SELECT b.id AS booking_id, b.guest_id,
+       CAST(COALESCE(x.extras, 0) AS DECIMAL(20,2)) AS extras,
+       CAST(b.total_room_cost + COALESCE(x.extras, 0) AS DECIMAL(20,2)) AS subtotal,
+       CAST(COALESCE(b.tax_amount, 0) AS DECIMAL(10,2)) AS tax_amount,
+       CAST(0 AS DECIMAL(10,2)) AS discount_amount,
+       CAST(b.total_amount + COALESCE(x.extras, 0) AS DECIMAL(20,2)) AS total,
+       CAST(COALESCE(b.amount_paid, 0) AS DECIMAL(10,2)) AS paid,
+       CASE WHEN COALESCE(b.amount_paid, 0) >= b.total_amount + COALESCE(x.extras, 0) THEN 'paid' ELSE 'partial' END
+           AS status
+FROM bookings b LEFT JOIN x ON x.booking_id = b.id
+WHERE b.status = 'checked_out'
+"""
+
+LEDGER_RECONCILIATION_SQL = """
+WITH l AS (SELECT booking_id, SUM(amount) AS s FROM (SELECT DISTINCT * FROM payments) GROUP BY 1),
+     c AS (SELECT booking_id, SUM(amount * COALESCE(quantity, 1)) AS s FROM extra_charges GROUP BY 1),
+     j AS (SELECT b.id AS booking_id, b.amount_paid,
+                  CAST(COALESCE(l.s, 0) AS DECIMAL(20,2)) AS ledger_sum,
+                  CAST(COALESCE(b.amount_paid, 0) - COALESCE(l.s, 0) AS DECIMAL(21,2)) AS paid_gap,
+                  b.extra_charges,
+                  CAST(COALESCE(c.s, 0) AS DECIMAL(20,2)) AS charge_sum,
+                  CAST(COALESCE(b.extra_charges, 0) - COALESCE(c.s, 0) AS DECIMAL(21,2)) AS charge_gap
+           FROM bookings b LEFT JOIN l ON l.booking_id = b.id LEFT JOIN c ON c.booking_id = b.id)
+SELECT * FROM j WHERE paid_gap <> 0 OR charge_gap <> 0
+"""

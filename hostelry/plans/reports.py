@@ -237,3 +237,85 @@ def dashboard(t: Tables, as_of) -> DataFrame:
     owed = receivables(t)
     return (rate.crossJoin(kpis).crossJoin(moves).crossJoin(rooms_map).crossJoin(items_map)
             .crossJoin(work).crossJoin(owed))
+
+
+# Reference SQL (DuckDB, over views named after the tables, session zone UTC) --------
+
+REVENUE_TOTALS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments
+           WHERE CAST(created_at AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2024-06-30')
+SELECT CAST(COALESCE(SUM(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(COALESCE(SUM(CASE WHEN amount < 0 THEN -amount END), 0) AS DECIMAL(20,2)) AS total_refunds
+FROM p
+"""
+
+REVENUE_DAILY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments
+           WHERE CAST(created_at AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2024-06-30')
+SELECT CAST(created_at AS DATE) AS day,
+       CAST(COALESCE(SUM(CASE WHEN amount > 0 THEN amount END), 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(COALESCE(SUM(CASE WHEN amount < 0 THEN -amount END), 0) AS DECIMAL(20,2)) AS refunds,
+       COUNT(*) AS transactions
+FROM p GROUP BY 1
+"""
+
+REVENUE_BY_METHOD_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments
+           WHERE CAST(created_at AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2024-06-30' AND amount > 0)
+SELECT method, CAST(SUM(amount) AS DECIMAL(20,2)) AS total, COUNT(*) AS payment_count FROM p GROUP BY method
+"""
+
+OCCUPANCY_DAILY_SQL = """
+SELECT check_in_date AS day, COUNT(*) AS bookings,
+       SUM(date_diff('day', check_in_date, check_out_date)) AS total_nights,
+       CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM bookings
+WHERE check_in_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+  AND status IS NOT NULL AND status NOT IN ('cancelled', 'no_show')
+GROUP BY 1
+"""
+
+OCCUPANCY_SUMMARY_SQL = """
+SELECT COUNT(*) AS total_bookings, SUM(date_diff('day', check_in_date, check_out_date)) AS total_nights,
+       CAST(COALESCE(SUM(total_amount), 0) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(ROUND(AVG(date_diff('day', check_in_date, check_out_date)), 4) AS DECIMAL(14,4)) AS avg_stay_length,
+       SUM(CASE WHEN status = 'cancelled' THEN 1 ELSE 0 END) AS cancellations,
+       SUM(CASE WHEN status = 'no_show' THEN 1 ELSE 0 END) AS no_shows
+FROM bookings WHERE check_in_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+"""
+
+MOVEMENT_COUNTS_SQL = """
+SELECT COUNT(*) FILTER (WHERE check_in_date = DATE '2024-06-30' AND status IN ('confirmed', 'pending')) AS arrivals,
+       COUNT(*) FILTER (WHERE check_out_date = DATE '2024-06-30' AND status = 'checked_in') AS departures
+FROM bookings
+"""
+
+RECEIVABLES_SQL = """
+SELECT COUNT(*) AS receivable_count,
+       CAST(COALESCE(SUM(total_amount - COALESCE(amount_paid, 0)), 0) AS DECIMAL(21,2)) AS receivable_total
+FROM bookings
+WHERE status IN ('confirmed', 'checked_in') AND total_amount - COALESCE(amount_paid, 0) > 0
+"""
+
+OPEN_WORK_COUNTS_SQL = """
+SELECT (SELECT COUNT(*) FROM maintenance_requests WHERE status IN ('open', 'assigned', 'in_progress')) AS open_tickets,
+       (SELECT COUNT(*) FROM housekeeping_tasks WHERE status IN ('pending', 'in_progress')) AS open_tasks
+"""
+
+ROOM_STATUS_COUNTS_SQL = """
+SELECT status, COUNT(*) AS room_count FROM rooms WHERE is_active GROUP BY status
+"""
+
+LOST_FOUND_STATUS_COUNTS_SQL = """
+SELECT status, COUNT(*) AS item_count FROM lost_found GROUP BY status
+"""
+
+OCCUPANCY_RATE_SQL = """
+WITH r AS (SELECT COUNT(*) FILTER (WHERE status = 'occupied') AS occupied_rooms,
+                  COUNT(*) FILTER (WHERE is_active AND status <> 'out_of_order') AS sellable_rooms FROM rooms)
+SELECT occupied_rooms, sellable_rooms,
+       CAST(CASE WHEN sellable_rooms = 0 THEN 0
+                 ELSE ROUND(CAST(occupied_rooms AS DECIMAL(20,6)) * 100 / sellable_rooms, 1) END AS DECIMAL(7,1))
+           AS occupancy_rate
+FROM r
+"""
