@@ -8,9 +8,10 @@ reader would.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,11 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session (or the context's
     checkpoint directory).  Jobs that cut lineage or keep streaming state
     write below it; a deployment must point it at storage every executor
-    can reach.
+    can reach.  Only a session that runs inside one process (master
+    ``local``) gets a temporary folder when nothing is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        root = tempfile.mkdtemp(prefix="hostelry-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
@@ -46,3 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint root and read it back.
+
+    Later steps read the files instead of repeating the work, and a lost
+    executor costs only the tasks it was running.  The read side is a plain
+    scan, so a join on it starts from a fresh shuffle that adaptive execution
+    can split when a key is hot.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
