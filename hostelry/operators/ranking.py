@@ -3,7 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into a single
 partition.  Here the rows are range-partitioned on the sort keys and sorted
 within each partition; each row's position is its index inside its partition
-plus the number of rows in all earlier partitions.  Only one count per
+plus the number of rows in all earlier partitions.  Both are read from one
+written copy of the sorted rows: range boundaries come from a sample, so two
+runs of the same shuffle may cut the rows differently.  Only one count per
 partition reaches the broadcast side, so the plan scales with the cluster.
 The keys must end with a unique tie-breaker so the order is total.
 """
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostelry.session import materialize
+
 _LOW_BITS = 33
 
 
@@ -24,10 +28,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row under ``order``."""
     n = partitions or _partitions(df)
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("_pid").cast("bigint"), _LOW_BITS)))
+    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_local", F.monotonically_increasing_id()
+                                      - F.shiftleft(F.col("_pid").cast("bigint"), _LOW_BITS)), "positions")
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     return (ordered.join(F.broadcast(offsets), "_pid")

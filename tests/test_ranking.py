@@ -18,3 +18,12 @@ def test_paginate_caps_and_defaults(spark):
     page = paginate(df, page=3, limit=500).collect()
     assert sorted(r.position for r in page) == list(range(201, 301))
     assert sorted(r.position for r in paginate(df, page=0, limit="x").collect()) == list(range(1, 21))
+
+
+def test_positions_are_unique_beyond_the_sampled_rows(spark):
+    """More rows than range partitioning samples, with columns besides the sort keys."""
+    df = spark.range(0, 60000, numPartitions=6).select(
+        F.xxhash64("id").alias("k"), "id", F.concat(F.lit("payload "), F.col("id")).alias("text"))
+    got = global_position(df, [F.col("k"), F.col("id")], partitions=16)
+    assert got.select("position").distinct().count() == 60000
+    assert got.agg(F.max("position")).first()[0] == 60000
