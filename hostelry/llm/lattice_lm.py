@@ -31,62 +31,77 @@ from hostelry.llm.text import lower_ascii, words
 from hostelry.session import materialize
 
 DISCOUNT = 0.75
+LONG_WORD = 32
 #: Words that hold at least one in so many training tokens are sent to every task: at most so many words.
 FREQUENT_SHARE = 250_000
 
 
 class Lattice:
-    """Log probabilities of pieces, and the sums over all cuts of a word."""
+    """Log probabilities of pieces, and the sums over all cuts of a word.
+
+    Sums run on plain probabilities below a logarithm that takes up their
+    scale, which costs far less than a logarithm per arc and holds for words
+    of any length.
+    """
 
     def __init__(self, log_p: dict[str, float]):
         self.log_p = log_p
+        self.p = {piece: math.exp(x) for piece, x in log_p.items()}
         self.longest = max(map(len, log_p))
 
-    def arcs(self, text: str) -> list[list[tuple[int, float, str]]]:
-        """For each end position, the pieces that end there: (start, log probability, piece).
-
-        A character that is no piece itself is spelled by its UTF-8 bytes.
-        """
-        get, out = self.log_p.get, []
-        for end in range(1, len(text) + 1):
-            found = [(i, p, text[i:end]) for i in range(max(0, end - self.longest), end)
-                     if (p := get(text[i:end])) is not None]
-            if not found or found[-1][0] != end - 1:
-                spelled = text[end - 1].encode("utf-8", "surrogatepass")
-                found.append((end - 1, sum(get(f"<0x{b:02X}>", -20.0) for b in spelled), ""))
-            out.append(found)
-        return out
+    def spelled(self, character: str) -> float:
+        """Probability of a character that is no piece: that of its UTF-8 bytes."""
+        return math.prod(self.p.get(f"<0x{b:02X}>", 1e-9) for b in character.encode("utf-8", "surrogatepass"))
 
     def log_sum(self, text: str) -> float:
         """Natural logarithm of the summed probability of all cuts of ``text``."""
-        get, longest, forward = self.log_p.get, self.longest, [0.0]
+        get, longest, forward, scale = self.p.get, self.longest, [1.0], 0.0
         for end in range(1, len(text) + 1):
-            start = max(0, end - longest)
-            terms = [a + p for i, a in enumerate(forward[start:], start) if (p := get(text[i:end])) is not None]
-            if get(text[end - 1]) is None:
-                terms.append(forward[-1] + self.arcs(text[end - 1])[0][-1][1])
-            top = max(terms)
-            forward.append(top + math.log(sum([math.exp(t - top) for t in terms])) if len(terms) > 1 else top)
-        return forward[-1]
+            total = 0.0 if text[end - 1] in self.p else forward[-1] * self.spelled(text[end - 1])
+            for i in range(end - longest if end > longest else 0, end):
+                p = get(text[i:end])
+                if p:
+                    total += forward[i] * p
+            forward.append(total)
+            if total < 1e-150:
+                recent = max(0, end - longest)
+                forward[recent:] = [x / total for x in forward[recent:]]
+                scale += math.log(total)
+        return math.log(forward[-1]) + scale
 
     def add_expected(self, text: str, counts: dict[str, float]) -> None:
-        """Add the expected number of uses of each piece in a cut of ``text``."""
-        arcs, forward = self.arcs(text), [0.0]
-        for found in arcs:
-            terms = [forward[i] + p for i, p, _ in found]
-            top = max(terms)
-            forward.append(top + math.log(sum([math.exp(t - top) for t in terms])))
-        posterior = [0.0] * len(arcs) + [1.0]
-        for end in range(len(arcs), 0, -1):  # share of the cuts that have a border at ``end``, handed back along the arcs
-            share = posterior[end]
-            for i, p, piece in arcs[end - 1]:
-                part = share * math.exp(forward[i] + p - forward[end])
-                posterior[i] += part
-                if piece:
-                    counts[piece] += part
-                else:
-                    for b in text[end - 1].encode("utf-8", "surrogatepass"):
-                        counts[f"<0x{b:02X}>"] += part
+        """Add the expected number of uses of each piece in a cut of ``text``.
+
+        A word beyond LONG_WORD characters is taken in parts of that length.
+        """
+        for at in range(0, len(text), LONG_WORD):
+            self._add_expected(text[at:at + LONG_WORD], counts)
+
+    def _add_expected(self, text: str, counts: dict[str, float]) -> None:
+        get, longest, forward, arcs = self.p.get, self.longest, [1.0], []
+        for end in range(1, len(text) + 1):
+            total = 0.0
+            for i in range(end - longest if end > longest else 0, end):
+                piece = text[i:end]
+                p = get(piece)
+                if p:
+                    part = forward[i] * p
+                    total += part
+                    arcs.append((end, i, piece, part))
+            if text[end - 1] not in self.p:
+                part = forward[-1] * self.spelled(text[end - 1])
+                total += part
+                arcs.append((end, end - 1, None, part))
+            forward.append(total)
+        share = [0.0] * len(text) + [1.0]  # of the cuts, those with a border at each place
+        for end, i, piece, part in reversed(arcs):
+            used = share[end] * part / forward[end]
+            share[i] += used
+            if piece:
+                counts[piece] += used
+            else:
+                for b in text[i].encode("utf-8", "surrogatepass"):
+                    counts[f"<0x{b:02X}>"] += used
 
 
 def first_lattice(vocabulary: list[tuple[str, float]]) -> Lattice:

@@ -191,6 +191,7 @@ def test_lattice_sums_all_cuts():
         counts = Counter()
         lattice.add_expected(word, counts)
         assert math.isclose(sum(len(p) * n for p, n in counts.items()), len(word))
+    assert math.isclose(lattice.log_sum("a" * 5000), 5000 * math.log(.2))
 
 
 def test_mix_reaches_targets(spark):
