@@ -112,8 +112,8 @@ def first_lattice(vocabulary: list[tuple[str, float]]) -> Lattice:
     they become the harmonic probabilities that ranks of words follow.
     """
     usable = {piece: score for piece, score in vocabulary if not is_control(piece) and score > -1e8}
-    if sum(math.exp(s) for p, s in usable.items() if not is_byte(p)) < 1.01:
-        return Lattice({p: s if not is_byte(p) else -20.0 for p, s in usable.items()})
+    if 0.9 < sum(math.exp(s) for p, s in usable.items() if not is_byte(p)) < 1.1:
+        return Lattice({p: max(s, -100.0) if not is_byte(p) else -20.0 for p, s in usable.items()})
     weight = {p: 1 / (2 - s) if not is_byte(p) else 1e-6 for p, s in usable.items()}
     return _normalised(weight)
 
