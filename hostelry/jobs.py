@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.plans import analytics, availability, billing, bookings, governance, intake, listings, operations, reports
+from hostelry.plans import (analytics, availability, billing, bookings, governance, intake, listings, operations,
+                            postings, reports)
 from hostelry.session import scratch_path
 from hostelry.sources import quality
 from hostelry.sources.snapshot import Tables
@@ -23,6 +24,11 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _out(spark: SparkSession, job: str, out_root: str | None) -> postings.Output:
+    """Where a job writes its tables: a new folder, by default below the checkpoint folder."""
+    return postings.Output(out_root or scratch_path(spark, job))
+
+
 # Availability, pricing and admission ---------------------------------------
 
 def validate_stay_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +189,8 @@ def room_type_catalog(spark: SparkSession, root: str) -> DataFrame:
     return listings.room_type_catalog(_t(spark, root))
 
 
-def add_room_images(spark: SparkSession, root: str) -> DataFrame:
-    return listings.add_room_images(_t(spark, root))
+def add_room_images(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.add_room_images(_t(spark, root), _out(spark, "add-room-images", out_root))
 
 
 def list_pricing_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -217,24 +223,24 @@ def contact_inbox(spark: SparkSession, root: str) -> DataFrame:
 
 # Billing -------------------------------------------------------------------
 
-def post_payments(spark: SparkSession, root: str) -> DataFrame:
-    return billing.post_payments(_t(spark, root))
+def post_payments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.post_payments(_t(spark, root), _out(spark, "post-payments", out_root))
 
 
-def post_refunds(spark: SparkSession, root: str) -> DataFrame:
-    return billing.post_refunds(_t(spark, root))
+def post_refunds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.post_refunds(_t(spark, root), _out(spark, "post-refunds", out_root))
 
 
 def apply_discounts(spark: SparkSession, root: str) -> DataFrame:
     return billing.apply_discounts(_t(spark, root))
 
 
-def post_extra_charges(spark: SparkSession, root: str) -> DataFrame:
-    return billing.post_extra_charges(_t(spark, root))
+def post_extra_charges(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.post_extra_charges(_t(spark, root), _out(spark, "post-extra-charges", out_root))
 
 
-def build_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return billing.build_invoices(_t(spark, root))
+def build_invoices(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.build_invoices(_t(spark, root), _out(spark, "build-invoices", out_root))
 
 
 def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -243,24 +249,24 @@ def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 # Booking workflows -----------------------------------------------------------
 
-def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.cancel_bookings(_t(spark, root))
+def cancel_bookings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.cancel_bookings(_t(spark, root), _out(spark, "cancel-bookings", out_root))
 
 
 def guest_cancellations(spark: SparkSession, root: str) -> DataFrame:
     return bookings.guest_cancellations(_t(spark, root))
 
 
-def mark_no_shows(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.mark_no_shows(_t(spark, root))
+def mark_no_shows(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.mark_no_shows(_t(spark, root), _out(spark, "mark-no-shows", out_root))
 
 
-def check_in_guests(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.check_in_guests(_t(spark, root))
+def check_in_guests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.check_in_guests(_t(spark, root), _out(spark, "check-in-guests", out_root))
 
 
-def checkout_billing(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.checkout_billing(_t(spark, root))
+def checkout_billing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.checkout_billing(_t(spark, root), _out(spark, "checkout-billing", out_root))
 
 
 def upgrade_rooms(spark: SparkSession, root: str) -> DataFrame:
@@ -271,8 +277,8 @@ def apply_booking_edits(spark: SparkSession, root: str) -> DataFrame:
     return bookings.apply_booking_edits(_t(spark, root))
 
 
-def replay_booking_commands(spark: SparkSession, root: str) -> DataFrame:
-    return bookings.replay_booking_commands(_t(spark, root))
+def replay_booking_commands(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.replay_booking_commands(_t(spark, root), _out(spark, "replay-booking-commands", out_root))
 
 
 def latest_invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -281,24 +287,24 @@ def latest_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 # Intake --------------------------------------------------------------------
 
-def resolve_guests(spark: SparkSession, root: str) -> DataFrame:
-    return intake.resolve_guests(_t(spark, root))
+def resolve_guests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.resolve_guests(_t(spark, root), _out(spark, "resolve-guests", out_root))
 
 
-def web_booking_intake(spark: SparkSession, root: str) -> DataFrame:
-    return intake.web_booking_intake(_t(spark, root))
+def web_booking_intake(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.web_booking_intake(_t(spark, root), _out(spark, "web-booking-intake", out_root))
 
 
-def desk_booking_intake(spark: SparkSession, root: str) -> DataFrame:
-    return intake.desk_booking_intake(_t(spark, root))
+def desk_booking_intake(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.desk_booking_intake(_t(spark, root), _out(spark, "desk-booking-intake", out_root))
 
 
 def assign_keys(spark: SparkSession, root: str) -> DataFrame:
     return intake.assign_keys(_t(spark, root))
 
 
-def append_guests(spark: SparkSession, root: str) -> DataFrame:
-    return intake.append_guests(_t(spark, root))
+def append_guests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.append_guests(_t(spark, root), _out(spark, "append-guests", out_root))
 
 
 def apply_guest_patches(spark: SparkSession, root: str) -> DataFrame:
@@ -311,16 +317,16 @@ def room_status_board(spark: SparkSession, root: str) -> DataFrame:
     return operations.room_status_board(_t(spark, root))
 
 
-def replay_housekeeping(spark: SparkSession, root: str) -> DataFrame:
-    return operations.replay_housekeeping(_t(spark, root))
+def replay_housekeeping(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.replay_housekeeping(_t(spark, root), _out(spark, "replay-housekeeping", out_root))
 
 
-def replay_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    return operations.replay_maintenance(_t(spark, root))
+def replay_maintenance(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.replay_maintenance(_t(spark, root), _out(spark, "replay-maintenance", out_root))
 
 
-def replay_lost_found(spark: SparkSession, root: str) -> DataFrame:
-    return operations.replay_lost_found(_t(spark, root))
+def replay_lost_found(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.replay_lost_found(_t(spark, root), _out(spark, "replay-lost-found", out_root))
 
 
 def staff_open_work(spark: SparkSession, root: str) -> DataFrame:
@@ -329,8 +335,8 @@ def staff_open_work(spark: SparkSession, root: str) -> DataFrame:
 
 # Governance and settings ---------------------------------------------------------
 
-def audit_trail(spark: SparkSession, root: str) -> DataFrame:
-    return governance.audit_trail(_t(spark, root))
+def audit_trail(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.audit_trail(_t(spark, root), _out(spark, "audit-trail", out_root))
 
 
 def activity_log(spark: SparkSession, root: str, staff_id=None) -> DataFrame:
@@ -341,12 +347,12 @@ def authorize_commands(spark: SparkSession, root: str) -> DataFrame:
     return governance.authorize_commands(_t(spark, root))
 
 
-def update_roster(spark: SparkSession, root: str) -> DataFrame:
-    return governance.update_roster(_t(spark, root))
+def update_roster(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.update_roster(_t(spark, root), _out(spark, "update-roster", out_root))
 
 
-def upsert_settings(spark: SparkSession, root: str) -> DataFrame:
-    return governance.upsert_settings(_t(spark, root))
+def upsert_settings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.upsert_settings(_t(spark, root), _out(spark, "upsert-settings", out_root))
 
 
 def settings_map(spark: SparkSession, root: str) -> DataFrame:
@@ -406,10 +412,7 @@ def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -
 
 
 def validate_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    t = _t(spark, root)
-    if out_root is None:
-        return quality.validate_tables(t)
-    return quality.quarantine(t, out_root)
+    return quality.quarantine(_t(spark, root), out_root or scratch_path(spark, "validated"))
 
 
 def export_month_partitions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -156,9 +156,9 @@ def prices_on(t: Tables, days: DataFrame) -> DataFrame:
                                            F.struct(F.col("rule_id"), factor.alias("f"))))).alias("factors"),
         F.count(F.lit(1)).alias("rules_applied"))
     types = t.room_types.select(F.col("id").alias("room_type_id"), "base_price")
-    base = F.col("base_price").cast("decimal(24,12)")
+    base = F.col("base_price").cast("decimal(32,22)")
     product = F.when(F.col("factors").isNull(), base).otherwise(
-        F.aggregate("factors", base, lambda acc, x: (acc * x["f"]).cast("decimal(24,12)")))
+        F.aggregate("factors", base, lambda acc, x: (acc * x["f"]).cast("decimal(32,22)")))
     price = F.coalesce(F.col("override"), F.round(product, 2)).cast("decimal(10,2)")
     return (d.crossJoin(types).join(agg, ["day", "room_type_id"], "left")
             .select("day", "room_type_id", price.alias("price_per_night"),

@@ -70,6 +70,15 @@ def post_payments(t: Tables) -> DataFrame:
                        F.col("staff_id").alias("processed_by"), F.col("ts").alias("created_at"))
 
 
+def rejected_payments(t: Tables) -> DataFrame:
+    """Payment commands that post nothing, with the first reason that applies."""
+    known = t.bookings.select(F.col("id").alias("entity_id"), F.lit(True).alias("_known")).distinct()
+    reason = (F.when(F.col("b").isNull(), "bad_body").when(F.col("_known").isNull(), "unknown_booking")
+              .when(~_nonzero(B.number("amount")), "missing_amount").when(~B.non_empty("method"), "missing_method"))
+    return (commands(t.request_log, "payment").join(known, "entity_id", "left")
+            .select("seq", "ts", "entity_id", reason.alias("reject_reason")).filter(F.col("reject_reason").isNotNull()))
+
+
 def post_refunds(t: Tables) -> DataFrame:
     ok, amount = refund_fields()
     cmds = booking_commands(t, "refund").filter(ok)

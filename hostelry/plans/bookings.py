@@ -274,7 +274,7 @@ def replay(t: Tables) -> dict[str, DataFrame]:
     amounts as of that check-out) and ``room_events`` (occupied on check-in
     with a named room, dirty on check-out of a booking with a room).
     """
-    cmds = replay_commands(t)
+    cmds = t.once(replay_commands)
     snap = conform(t.bookings, "bookings")
     op = F.col("op")
     app = cmds.filter("applied")
@@ -339,6 +339,54 @@ def replay_booking_commands(t: Tables) -> DataFrame:
     return replay(t)["bookings"]
 
 
+def next_snapshot(t: Tables, changed: DataFrame) -> DataFrame:
+    """All conformed bookings as the replay leaves them.
+
+    ``changed`` holds the replay's own columns; the other edited columns, the
+    status times and the notes are settled here.  Notes are the text of the
+    last edit, or the stored one, and every note appended after it.
+    """
+    op, ts = F.col("op"), F.col("ts")
+    app = t.once(replay_commands).filter("applied")
+    edited = {"check_in_date": B.date("check_in_date"), "check_out_date": B.date("check_out_date"),
+              "adults": B.integer("adults"), "children": B.integer("children"),
+              "special_requests": B.text("special_requests"), "internal_notes": B.text("internal_notes")}
+    happened = {"checked_in_at": ("check_in", ts), "checked_in_by": ("check_in", F.col("staff_id")),
+                "checked_out_at": ("check_out", ts), "checked_out_by": ("check_out", F.col("staff_id")),
+                "cancelled_at": ("cancel", ts)}
+    writes = app.groupBy("booking_id").agg(
+        *[_write(k, v, (op == "update_booking") & B.has_key(k)).alias(k) for k, v in edited.items()],
+        *[_write(k, v, op == kind).alias(k) for k, (kind, v) in happened.items()],
+        F.coalesce(F.max(F.when((op == "update_booking") & B.has_key("internal_notes"), F.col("seq"))),
+                   F.lit(-1)).alias("_noted"))
+    reason = F.when(F.length(B.text("reason")) > 0, B.text("reason"))
+    note = (F.when(op == "upgrade", F.concat(F.lit(" | Upgraded: "), F.coalesce(reason, F.lit("Room upgrade"))))
+            .when(op == "discount", F.concat(F.lit(" | Discount: "), F.coalesce(reason, F.lit("Discount applied")))))
+    notes = (app.withColumn("_note", note).filter(F.col("_note").isNotNull())
+             .join(writes.select("booking_id", "_noted"), "booking_id").filter(F.col("seq") > F.col("_noted"))
+             .groupBy("booking_id").agg(ordered_notes(F.col("_note"), F.col("seq")).alias("_notes")))
+    snap = conform(t.bookings, "bookings").drop("nights", "balance_due")
+    settled = [c for c in changed.columns if c not in ("booking_id", "applied")]
+    j = (snap.withColumnRenamed("id", "booking_id")
+         .join(changed.select("booking_id", F.struct(*settled).alias("_settled")), "booking_id", "left")
+         .join(writes.select("booking_id", F.struct(*edited, *happened).alias("_writes")), "booking_id", "left")
+         .join(notes, "booking_id", "left"))
+
+    def final(c: str) -> Column:
+        if c == "id":
+            return F.col("booking_id").alias(c)
+        if c in settled:
+            return F.when(F.col("_settled").isNull(), F.col(c)).otherwise(F.col(f"_settled.{c}")).alias(c)
+        if c not in edited and c not in happened:
+            return F.col(c)
+        value = F.when(F.col(f"_writes.{c}").isNull(), F.col(c)).otherwise(F.col(f"_writes.{c}.v"))
+        if c == "internal_notes":
+            value = F.when(F.col("_notes").isNull(), value).otherwise(F.concat(F.coalesce(value, F.lit("")), "_notes"))
+        return value.alias(c)
+
+    return j.select(*[final(c) for c in snap.columns])
+
+
 def latest_invoices(t: Tables) -> DataFrame:
     inv = replay(t)["invoices"]
     latest = inv.groupBy("booking_id").agg(F.max_by(F.struct(*[c for c in inv.columns if c != "booking_id"]),

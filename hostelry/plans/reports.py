@@ -77,15 +77,15 @@ def revenue_kpis(t: Tables, as_of) -> DataFrame:
     day = _d(as_of)
     month_start = day.replace(day=1)
     next_month = (month_start + dt.timedelta(days=32)).replace(day=1)
-    pay = t.payments_once.filter(on_days("created_at", month_start, next_month - dt.timedelta(days=1))
-                                 & (F.col("amount") > 0))
+    pay = _payments_in(t, month_start, next_month - dt.timedelta(days=1)).filter(F.col("amount") > 0)
     return pay.agg(
         _money0(F.sum(F.when(on_days("created_at", day, day), F.col("amount")))).alias("day_revenue"),
         _money0(F.sum("amount")).alias("month_revenue"))
 
 
 def _payments_in(t: Tables, start, end) -> DataFrame:
-    return t.payments_once.filter(on_days("created_at", start, end))
+    """Payments of a range of days, each once; copies share every column, so the days are picked first."""
+    return t.payments.filter(on_days("created_at", start, end)).dropDuplicates(["id"])
 
 
 def revenue_daily(t: Tables, start, end) -> DataFrame:

@@ -27,14 +27,15 @@ def commands(log: DataFrame, ops: Iterable[str] | str | None = None) -> DataFram
     """Distinct log rows of the given ops, with the parsed body in ``b``.
 
     The op filter is applied before the de-duplication so it reaches the
-    Parquet scan; the de-duplication is a hash aggregate on ``seq`` with
-    map-side combining.
+    Parquet scan.  Copies share every column, so whole rows are compared: a
+    hash aggregate with map-side combining, where keeping a first row per
+    ``seq`` would sort.
     """
     if isinstance(ops, str):
         ops = [ops]
     if ops is not None:
         log = log.filter(F.col("op").isin(list(ops)))
-    return parse_body(log.dropDuplicates(["seq"]))
+    return parse_body(log.distinct())
 
 
 def valid(df: DataFrame) -> DataFrame:

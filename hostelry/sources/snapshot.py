@@ -8,10 +8,12 @@ columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostelry.session import prepare
+from hostelry.session import materialize, prepare
 from hostelry.sources.schemas import EXPORTED, TABLES, struct_type
 
 
@@ -41,6 +43,7 @@ class Tables:
         self.root = root
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
+        self._steps: dict[str, DataFrame] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_") or table not in TABLES:
@@ -53,9 +56,16 @@ class Tables:
         """A bundle that sees the given frames in place of stored tables."""
         other = Tables.__new__(Tables)
         other.spark, other.root, other.fmt = self.spark, self.root, self.fmt
-        other._frames = {**self._frames, **frames}
+        other._frames, other._steps = {**self._frames, **frames}, {}
         return other
 
+    def once(self, step: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """The rows of ``step``, written on first use and read by all that ask for them."""
+        name = step.__name__
+        if name not in self._steps:
+            self._steps[name] = materialize(step(self), name.replace("_", "-"))
+        return self._steps[name]
+
     @property
     def payments_once(self) -> DataFrame:
         """Payments with rows that were sent twice kept once (copies share an id)."""
