@@ -12,8 +12,11 @@ seeing more than its own rows.
 from __future__ import annotations
 
 import functools
+import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +24,16 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hostelry.session import materialize
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Words, and parts of words, whose ids a Python worker remembers before it starts afresh.
+REMEMBERED = 500_000
+#: How a pattern ends that takes runs of letters, single digits and runs of other marks.
+LETTERS_OR_MARKS = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Latin letters, whose lower case is one letter too, between ASCII marks other than the apostrophe.
+PLAIN_WORD = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 #: Documents tokenised at a time, which bounds a task's memory.
 BLOCK = 100
 #: Up to so many (task, length) rows are sent to every task; more are joined by a shuffle.
@@ -94,25 +102,62 @@ def plan(counts: dict[int, int], capacity: int) -> list[Placement]:
     return made
 
 
+def part_tokenizer(tokenizer_json: str) -> Tokenizer | None:
+    """The tokenizer without its text preparation, for parts of words already prepared.
+
+    Only for tokenizers that lower-case a text and then take every run of
+    letters and every run of marks by itself; None for any other.
+    """
+    config = json.loads(tokenizer_json)
+    prepare = (config.get("normalizer") or {}).get("normalizers", [])
+    steps = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    replaced = [step["pattern"] for step in prepare if step["type"] == "Replace"]
+    if ({step["type"] for step in prepare} != {"NFC", "Replace", "Lowercase"} or replaced != [{"Regex": r"\s+"}]
+            or [step["type"] for step in steps] != ["Split", "ByteLevel"]
+            or not steps[0]["pattern"].get("Regex", "").endswith(LETTERS_OR_MARKS)):
+        return None
+    return Tokenizer.from_str(json.dumps(config | {"normalizer": None, "pre_tokenizer": steps[1]}))
+
+
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes, remembered between documents.
 
     The tokenizer drops white space and never joins what it separates, so a
-    text's ids are those of its words in order.
+    text's ids are those of its words in order.  Where it also separates
+    letters from marks, words that differ only in case or punctuation share
+    the work.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.part_tokenizer = part_tokenizer(tokenizer_json)
+        self.parts: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
         if len(self) + len(words) > REMEMBERED:
             self.clear()
-        new = list(words.difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        new = {word for word in words if word not in self}
+        split = {}
+        if self.part_tokenizer:
+            for word in new:
+                if found := PLAIN_WORD(word):
+                    before, letters, after = found.groups()
+                    split[word] = before, letters.lower(), after
+        _remember(self, self.tokenizer, new.difference(split))
+        _remember(self.parts, self.part_tokenizer, set(chain.from_iterable(split.values())).difference(self.parts))
+        part = self.parts
+        for word, (before, letters, after) in split.items():
+            self[word] = part[before] + part[letters] + part[after]
+
+
+def _remember(ids: dict[str, bytes], tokenizer: Tokenizer, texts: set[str]) -> None:
+    new = list(texts)
+    if new:
+        for text, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids[text] = np.array(found.ids, dtype="<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=2)
