@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,13 +30,13 @@ from tokenizers import Tokenizer
 from hostelry.session import materialize
 
 #: Words, and parts of words, whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: How a pattern ends that takes runs of letters, single digits and runs of other marks.
 LETTERS_OR_MARKS = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Latin letters, whose lower case is one letter too, between ASCII marks other than the apostrophe.
 PLAIN_WORD = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 #: Documents tokenised at a time, which bounds a task's memory.
-BLOCK = 100
+BLOCK = 500
 #: Up to so many (task, length) rows are sent to every task; more are joined by a shuffle.
 SENT_ROWS = 1_000_000
 
@@ -162,6 +163,7 @@ def _remember(ids: dict[str, bytes], tokenizer: Tokenizer, texts: set[str]) -> N
 
 @functools.lru_cache(maxsize=2)
 def _word_ids(tokenizer_json: str) -> WordIds:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
     return WordIds(tokenizer_json)
 
 

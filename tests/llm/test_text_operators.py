@@ -108,6 +108,18 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in simhash.keep_one_of_each(docs).collect()) == [1, 2]
 
 
+def test_remembered_words_have_the_ids_the_tokenizer_gives():
+    with open(vocabulary_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        ids = packing.WordIds(file.read())
+    # Made-up words: marks, digits, contractions, combining marks and letters with unusual lower case.
+    odd = ["Ünder_score,x", "ÉTÉ!!", "(don't)", "'S", "x'St", "<\u0338", "e\u0301t.", "Straße", "İstanbul", "ΟΔΟΣ", "A1b",
+           "``a``", "\\#", "»a«", "ª", "a\u00a0b", "", "...", "µm", "ÿŸ", "a\tB,", "[x]^{y}~", "Plain,", "plain"]
+    ids.learn(set(odd))
+    for word in odd:
+        expected = ids.tokenizer.encode(word, add_special_tokens=False).ids
+        assert ids[word] == b"".join(i.to_bytes(4, "little") for i in expected), word
+
+
 def test_packing_matches_tokenizer_and_is_tight(docs):
     from tokenizers import Tokenizer
     path, capacity = vocabulary_file("word_bpe_49k.json"), 256
