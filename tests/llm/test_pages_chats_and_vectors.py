@@ -37,6 +37,22 @@ def test_pages_without_article_lose_what_their_host_repeats(spark):
     assert found[7] == found[8] and found[7][1].startswith("Head & tail\n")
 
 
+def test_shared_text_is_not_taken_for_a_template(spark):
+    """The pages are made up for this test."""
+    story = " ".join(f"word{i}" for i in range(60))
+    passage = "as the mayor said on the steps of the old town hall last night"
+    frame = "<div>Home of the one and only daily paper for you and yours</div>"
+    html = {i: f"{frame}<p>{story}</p>" for i in range(6)}  # one story at six addresses
+    html |= {i: f"{frame}<p>Report {i} {passage if i < 9 else ''} number {i}</p>" for i in range(6, 14)}
+    rows = [(i, f"http://h.org/{i}", h) for i, h in html.items()]
+    rows += [(20 + i, url, f"<p>{passage}</p><p>Own {i}</p>") for i, url in enumerate([None, "", "mailto:x"] * 3)]
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(6)] == [story] * 6
+    assert [found[i] for i in range(6, 9)] == [f"Report {i} {passage} number {i}" for i in range(6, 9)]
+    assert [found[i] for i in range(9, 14)] == [f"Report {i} number {i}" for i in range(9, 14)]
+    assert [found[20 + i] for i in range(9)] == [f"{passage}\nOwn {i}" for i in range(9)]
+
+
 def test_url_rules_and_model(spark):
     rng = random.Random(2)
     urls = [f"http://{h}.com/{p}/{rng.randrange(999)}" for h in ("news", "books", "maps") for p in ("read", "story") for _ in range(40)]
