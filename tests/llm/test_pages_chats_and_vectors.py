@@ -37,6 +37,23 @@ def test_pages_without_article_lose_what_their_host_repeats(spark):
     assert found[7] == found[8] and found[7][1].startswith("Head & tail\n")
 
 
+def test_article_is_found_by_what_it_is_not_by_what_surrounds_it(spark):
+    """The pages are made up for this test."""
+    comment = '<article class="comment">First!</article>'
+    html = {
+        "Plain story": f'<div>Plain story</div>{comment}<div id="comments" class="comments-area"><article>Second!</article></div>',
+        "Story by teasers": "<div>Story by teasers</div><aside><article>Read this too</article></aside>",
+        "Wrapped": f'<div class="content with-sidebar"><article>Wrapped{comment}</article></div><div>Imprint</div>',
+        "Wrapped again": '<div class="content-sidebar-wrap"><article>Wrapped again</article><div class="sidebar"><article>Teaser</article></div></div>',
+        "In main": '<div id="menu"><main>In main<nav>Top</nav></main></div>',
+        "No article": '<div class="page has-sidebar">No article<div class="sidebar">Side</div></div>',
+        "": f"<nav>Top</nav>{comment}",
+    }
+    rows = [(text, f"http://h{i}.org/", h) for i, (text, h) in enumerate(html.items())]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {text: text for text in html}
+
+
 def test_shared_text_is_not_taken_for_a_template(spark):
     """The pages are made up for this test."""
     story = " ".join(f"word{i}" for i in range(60))
