@@ -9,8 +9,9 @@ Links are pairs of equal label whose cosine reaches the threshold.
 A list that is full of links says little about how many there are.  Such lists
 are enlarged to the whole group that links reach: its vectors are compared in
 blocks and only counts leave a block, so large groups never list their pairs.
-Finally an audit compares a set of query vectors with all vectors; while too
-few of their links were found, more projections are added.
+An audit knows all links of a set of query vectors.  While these miss too many,
+more projections are added; if that does not help, or too few query vectors
+have links to tell, all vectors of each label are compared in blocks.
 """
 
 from __future__ import annotations
@@ -29,9 +30,14 @@ NEIGHBOURS = 8
 PROJECTIONS = 4
 #: Vectors compared at once.
 BLOCK = 512
-#: Vectors that the audit compares with all others.
-QUERIES = 1000
+#: Rounds of further projections before all vectors are compared.
+ATTEMPTS = 5
+#: Vectors that the audit compares with all others: the next number, until ENOUGH of them have a few links.
+QUERIES = (1000, 4000, 16000)
+ENOUGH = 100
 CODE_BITS = 30
+#: Columns that name two blocks of one component.
+PAIR = ["component", "i", "j"]
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.95) -> DataFrame:
@@ -49,14 +55,18 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, recall: float =
                                   .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))), "vectors")
     nodes = distinct.select("node", "label", "size", "unit")
 
+    truth = _true_links(nodes, threshold)
     links = lists = None
-    for attempt in range(1, 6):
-        trees = range((attempt - 1) * PROJECTIONS, attempt * PROJECTIONS)
+    for attempt in range(ATTEMPTS if truth is not None else 0):
+        trees = range(attempt * PROJECTIONS, (attempt + 1) * PROJECTIONS)
         links, lists = _descend(nodes, _projected(nodes, trees, threshold), links, lists, threshold)
         groups = connected_components(links, "node", "other")
         degrees = materialize(_degrees(distinct.join(groups, "node"), threshold), "link-counts")
-        if _recall(nodes, degrees, threshold) >= recall:
+        if _recall(truth, degrees) >= recall:
             break
+    else:
+        groups = connected_components(_joined(distinct, threshold), "node", "other")
+        degrees = materialize(_degrees(distinct.join(groups, "node"), threshold), "link-counts")
 
     found = (distinct.join(groups, "node", "left").join(degrees, "node", "left")
              .select("node", "label", "embedding", F.coalesce("component", "node").alias("component_id"),
@@ -200,49 +210,97 @@ def _neighbours_of_neighbours(nodes: DataFrame, lists: DataFrame, threshold: flo
     return _pairs(met.select("pivot", "node", "unit", "least"), ["pivot"], BLOCK // 2, threshold)
 
 
-def _degrees(members: DataFrame, threshold: float) -> DataFrame:
-    """``(node, links)``: how many vectors of its group each vector links with, copies counted."""
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """The vectors of each component in blocks, sorted so that every two blocks meet once."""
     sizes = materialize(members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "group-sizes")
     placed = (members.join(sizes, "component")
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("component", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"),
                       "own", "node", "copies", "label", "unit"))
+    return placed.repartition(*PAIR).sortWithinPartitions(*PAIR)
+
 
+def _degrees(members: DataFrame, threshold: float) -> DataFrame:
+    """``(node, links, others)``: how many vectors of its group each vector links with, copies counted and not."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(batches, ["component", "i", "j"], 1 << 40, 1 << 40):
+        for group in _groups(batches, PAIR, 1 << 40, 1 << 40):
             unit, own, copies = _matrix(group["unit"]), group["own"].to_numpy(), group["copies"].to_numpy()
             linked = unit @ unit.T >= threshold
             np.fill_diagonal(linked, False)
             if group["i"].iloc[0] != group["j"].iloc[0]:
                 linked &= own[:, None] != own[None, :]
-            yield pd.DataFrame({"node": group["node"], "links": linked @ copies})
+            yield pd.DataFrame({"node": group["node"], "links": linked @ copies, "others": linked.sum(axis=1)})
 
     kind = members.schema["node"].dataType.simpleString()
-    keys = ["component", "i", "j"]
-    return (placed.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(count, f"node {kind}, links long")
-            .groupBy("node").agg(F.sum("links").alias("links")))
+    return (_block_pairs(members).mapInPandas(count, f"node {kind}, links long, others long")
+            .groupBy("node").agg(F.sum("links").alias("links"), F.sum("others").alias("others")))
+
+
+def _joined(distinct: DataFrame, threshold: float) -> DataFrame:
+    """``(node, other)`` pairs that hold together all that links hold together, from comparing all vectors of a label."""
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _groups(batches, PAIR, 1 << 40, 1 << 40):
+            unit, node = _matrix(group["unit"]), group["node"].to_numpy()
+            start = _starts(unit @ unit.T >= threshold)
+            reached = np.flatnonzero(start != np.arange(len(start)))
+            yield pd.DataFrame({"node": node[reached], "other": node[start[reached]]})
+
+    kind = distinct.schema["node"].dataType.simpleString()
+    labels = distinct.groupBy("label", "size").agg(F.min("node").alias("component"))
+    return _block_pairs(distinct.join(labels, ["label", "size"])).mapInPandas(join, f"node {kind}, other {kind}")
+
+
+def _starts(linked: np.ndarray) -> np.ndarray:
+    """For each row the first row that links reach it from."""
+    start = np.full(len(linked), -1)
+    for first in range(len(linked)):
+        new = np.array([first] if start[first] < 0 else [], dtype=int)
+        while len(new):
+            start[new] = first
+            new = np.flatnonzero(linked[new].any(axis=0) & (start < 0))
+    return start
 
 
-def _recall(nodes: DataFrame, degrees: DataFrame, threshold: float) -> float:
-    """Share of the true links of a fixed number of query vectors that were found."""
-    queries = nodes.orderBy(F.xxhash64("node"), "node").limit(QUERIES).toPandas()
-    if queries.empty:
-        return 1.0
+def _true_links(nodes: DataFrame, threshold: float) -> DataFrame | None:
+    """``(node, expected)``: how many others each query vector links with, if it links with any.
+
+    None if too few query vectors have a few links, unless all vectors were
+    queries.
+    """
+    for most in QUERIES:
+        queries = nodes.orderBy(F.xxhash64("node"), "node").limit(most).toPandas()
+        truth = materialize(_compared_with_all(nodes, queries, threshold), "true-links")
+        if len(queries) < most or truth.where(F.col("expected") <= NEIGHBOURS).count() >= ENOUGH:
+            return truth
+    return None
+
+
+def _compared_with_all(nodes: DataFrame, queries: pd.DataFrame, threshold: float) -> DataFrame:
     shared = nodes.sparkSession.sparkContext.broadcast(
         {key: (own["node"].to_numpy(), _matrix(own["unit"])) for key, own in queries.groupby(["label", "size"])})
 
     def true_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        expected = {key: np.zeros(len(node), dtype=np.int64) for key, (node, _) in shared.value.items()}
         for batch in batches:
             for key, own in batch.groupby(["label", "size"]):
-                if key in shared.value:
-                    node, unit = shared.value[key]
-                    cosine = unit @ _matrix(own["unit"]).T
-                    cosine[node[:, None] == own["node"].to_numpy()[None, :]] = -2
-                    yield pd.DataFrame({"node": node, "expected": (cosine >= threshold).sum(axis=1)})
+                for at in range(0, len(own) if key in expected else 0, BLOCK):
+                    (node, unit), part = shared.value[key], own.iloc[at:at + BLOCK]
+                    linked = unit @ _matrix(part["unit"]).T >= threshold
+                    expected[key] += (linked & (node[:, None] != part["node"].to_numpy()[None, :])).sum(axis=1)
+        for key, number in expected.items():
+            yield pd.DataFrame({"node": shared.value[key][0], "expected": number})[number > 0]
 
     kind = nodes.schema["node"].dataType.simpleString()
-    true = nodes.mapInPandas(true_links, f"node {kind}, expected long").groupBy("node").agg(F.sum("expected").alias("expected"))
-    found = true.where("expected > 0").join(degrees, "node", "left").agg(
-        F.sum("expected"), F.sum(F.least("expected", F.coalesce("links", F.lit(0))))).first()
-    return found[1] / found[0] if found[0] else 1.0
+    return nodes.mapInPandas(true_links, f"node {kind}, expected long").groupBy("node").agg(F.sum("expected").alias("expected"))
+
+
+def _recall(truth: DataFrame, degrees: DataFrame) -> float:
+    """Mean share of its links that was found for a query vector.
+
+    Vectors with a few links and with many are averaged apart and the lower
+    mean counts, so a large group does not hide pairs that were missed.
+    """
+    share = F.least("expected", F.coalesce("others", F.lit(0))) / F.col("expected")
+    means = truth.join(degrees, "node", "left").groupBy(F.col("expected") <= NEIGHBOURS).agg(F.avg(share).alias("mean"))
+    return min((r["mean"] for r in means.collect()), default=1.0)

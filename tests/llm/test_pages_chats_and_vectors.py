@@ -146,3 +146,21 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"] or r["vec_id"] is None) for r in found.values())
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in (*range(n, n + 6), n + 9))
     assert embedding_dedup.near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("queries", [(5000,), (10,)])
+def test_pairs_beside_a_large_group_are_found(spark, monkeypatch, queries):
+    """Projections that never bring the pairs together must not be the last word."""
+    rng = np.random.default_rng(7)
+    group = rng.standard_normal(16) + 0.01 * rng.standard_normal((600, 16))
+    single = rng.standard_normal((20, 16))
+    vectors = np.vstack([group, single, single + 0.001])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    projected = embedding_dedup._projected
+    monkeypatch.setattr(embedding_dedup, "_projected", lambda *args: projected(*args).where("node < 600 and other < 600"))
+    monkeypatch.setattr(embedding_dedup, "ATTEMPTS", 1, raising=False)
+    monkeypatch.setattr(embedding_dedup, "QUERIES", queries, raising=False)
+    found = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [found[i]["component_id"] for i in range(640)] == [0] * 600 + [*range(600, 620)] * 2
+    assert [found[i]["n_links"] for i in range(640)] == [599] * 600 + [1] * 40
