@@ -126,13 +126,16 @@ class WordIds(dict):
     The tokenizer drops white space and never joins what it separates, so a
     text's ids are those of its words in order.  Where it also separates
     letters from marks, words that differ only in case or punctuation share
-    the work.
+    the work, except those that hold the text of an added token: such a text
+    is one id, marks included.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.part_tokenizer = part_tokenizer(tokenizer_json)
+        added = [re.escape(token.content.lower()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or r"(?!)").search
         self.parts: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
@@ -144,7 +147,7 @@ class WordIds(dict):
         split = {}
         if self.part_tokenizer:
             for word in new:
-                if found := PLAIN_WORD(word):
+                if (found := PLAIN_WORD(word)) and not self.has_added(word.lower()):
                     before, letters, after = found.groups()
                     split[word] = before, letters.lower(), after
         _remember(self, self.tokenizer, new.difference(split))

@@ -113,7 +113,8 @@ def test_remembered_words_have_the_ids_the_tokenizer_gives():
         ids = packing.WordIds(file.read())
     # Made-up words: marks, digits, contractions, combining marks and letters with unusual lower case.
     odd = ["Ünder_score,x", "ÉTÉ!!", "(don't)", "'S", "x'St", "<\u0338", "e\u0301t.", "Straße", "İstanbul", "ΟΔΟΣ", "A1b",
-           "``a``", "\\#", "»a«", "ª", "a\u00a0b", "", "...", "µm", "ÿŸ", "a\tB,", "[x]^{y}~", "Plain,", "plain"]
+           "``a``", "\\#", "»a«", "ª", "a\u00a0b", "", "...", "µm", "ÿŸ", "a\tB,", "[x]^{y}~", "Plain,", "plain",
+           "<|endoftext|>", "<|startoftext|>", "(<|endoftext|>)", "..<|startoftext|>,", "<|EndOfText|>", "a<|endoftext|>b", "<|endoftext", "endoftext|>"]
     ids.learn(set(odd))
     for word in odd:
         expected = ids.tokenizer.encode(word, add_special_tokens=False).ids
