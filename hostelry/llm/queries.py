@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostelry.llm import (embedding_dedup, lattice_lm, mixing, packing, page_text, quality_rules as rules, simhash,
-                          token_counts, url_filter)
+from hostelry.llm import (embedding_dedup, fill_middle, importance, lattice_lm, mixing, packing, page_text,
+                          quality_rules as rules, repeated_text, simhash, token_counts, url_filter)
 from hostelry.llm.pieces import vocabulary_file
 
 TOKENIZER = "word_bpe_49k.json"
@@ -69,3 +69,21 @@ def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and group of every embedding."""
     return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Form, cuts and checksums of every document's fill-in-the-middle text, and of the text restored from it."""
+    moved = fill_middle.restore(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because they occurred before, and a checksum of the kept text."""
+    kept = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document, and its rank if it is drawn towards the benchmark's texts."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
