@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hostelry.plans import (analytics, availability, billing, bookings, governance, intake, listings, operations,
-                            postings, reports)
+                            postings, reports, rollover)
 from hostelry.session import scratch_path
 from hostelry.sources import quality
 from hostelry.sources.snapshot import Tables
@@ -281,6 +281,11 @@ def replay_booking_commands(spark: SparkSession, root: str, out_root: str | None
     return postings.replay_booking_commands(_t(spark, root), _out(spark, "replay-booking-commands", out_root))
 
 
+def next_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply the whole log to every exported table and write the next snapshot below ``out_root``."""
+    return rollover.next_snapshot(_t(spark, root), _out(spark, "next-snapshot", out_root))
+
+
 def latest_invoices(spark: SparkSession, root: str) -> DataFrame:
     return bookings.latest_invoices(_t(spark, root))
 

@@ -344,21 +344,26 @@ def next_snapshot(t: Tables, changed: DataFrame) -> DataFrame:
 
     ``changed`` holds the replay's own columns; the other edited columns, the
     status times and the notes are settled here.  Notes are the text of the
-    last edit, or the stored one, and every note appended after it.
+    last edit or check-in that gives one, or the stored text, and every note
+    appended after it.
     """
     op, ts = F.col("op"), F.col("ts")
     app = t.once(replay_commands).filter("applied")
     edited = {"check_in_date": B.date("check_in_date"), "check_out_date": B.date("check_out_date"),
               "adults": B.integer("adults"), "children": B.integer("children"),
               "special_requests": B.text("special_requests"), "internal_notes": B.text("internal_notes")}
+    arrival_note = (op == "check_in") & B.given("notes")
+    noted = arrival_note | ((op == "update_booking") & B.has_key("internal_notes"))
     happened = {"checked_in_at": ("check_in", ts), "checked_in_by": ("check_in", F.col("staff_id")),
                 "checked_out_at": ("check_out", ts), "checked_out_by": ("check_out", F.col("staff_id")),
                 "cancelled_at": ("cancel", ts)}
     writes = app.groupBy("booking_id").agg(
-        *[_write(k, v, (op == "update_booking") & B.has_key(k)).alias(k) for k, v in edited.items()],
+        *[_write(k, v, (op == "update_booking") & B.has_key(k)).alias(k) for k, v in edited.items()
+          if k != "internal_notes"],
+        _write("internal_notes", F.when(arrival_note, B.text("notes")).otherwise(edited["internal_notes"]),
+               noted).alias("internal_notes"),
         *[_write(k, v, op == kind).alias(k) for k, (kind, v) in happened.items()],
-        F.coalesce(F.max(F.when((op == "update_booking") & B.has_key("internal_notes"), F.col("seq"))),
-                   F.lit(-1)).alias("_noted"))
+        F.coalesce(F.max(F.when(noted, F.col("seq"))), F.lit(-1)).alias("_noted"))
     reason = F.when(F.length(B.text("reason")) > 0, B.text("reason"))
     note = (F.when(op == "upgrade", F.concat(F.lit(" | Upgraded: "), F.coalesce(reason, F.lit("Room upgrade"))))
             .when(op == "discount", F.concat(F.lit(" | Discount: "), F.coalesce(reason, F.lit("Discount applied")))))

@@ -104,6 +104,11 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return out
 
 
+def typed(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with exactly the declared columns of ``table``, ready to be stored as its rows."""
+    return conform(df, table).select(*(c.name for c in TABLES[table]))
+
+
 def write_snapshot(tables: dict[str, DataFrame], root: str, fmt: str = "parquet",
                    partition_by: dict[str, list[str]] | None = None) -> None:
     """Write each frame to ``<root>/<table>.<fmt>``; ``root`` must be a new folder."""
