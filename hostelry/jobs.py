@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.plans import (analytics, availability, billing, bookings, governance, intake, listings, operations,
-                            postings, reports, rollover)
+from hostelry.plans import (analytics, availability, billing, bookings, governance, intake, listings, operations, outlook,
+                            postings, reports, rollover, rooming)
 from hostelry.session import scratch_path
 from hostelry.sources import quality
 from hostelry.sources.snapshot import Tables
@@ -380,6 +380,38 @@ def delete_pricing_rules(spark: SparkSession, root: str) -> DataFrame:
     return governance.delete_pricing_rules(_t(spark, root))
 
 
+# Rooming -----------------------------------------------------------------------------
+
+def assign_rooms(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return postings.assign_rooms(_t(spark, root), _out(spark, "assign-rooms", out_root))
+
+
+def double_booked_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return rooming.double_booked_rooms(_t(spark, root))
+
+
+def overbooking_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return rooming.overbooking_exposure(_t(spark, root))
+
+
+def lost_item_owners(spark: SparkSession, root: str) -> DataFrame:
+    return rooming.lost_item_owners(_t(spark, root))
+
+
+# Outlook -----------------------------------------------------------------------------
+
+def booking_pace(spark: SparkSession, root: str, start="2023-01-31", end="2024-06-30") -> DataFrame:
+    return outlook.booking_pace(_t(spark, root), start, end)
+
+
+def room_revenue_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.room_revenue_by_source(_t(spark, root))
+
+
+def occupancy_forecast(spark: SparkSession, root: str, as_of="2024-01-01", end="2024-12-31") -> DataFrame:
+    return outlook.occupancy_forecast(_t(spark, root), as_of, end)
+
+
 # Analytics -------------------------------------------------------------------------
 
 def nightly_occupancy(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END) -> DataFrame:

@@ -7,11 +7,11 @@ the plans they check (``*_SQL`` constants); this module only collects them.
 
 from __future__ import annotations
 
-from hostelry.plans import analytics, availability, billing, operations, reports
+from hostelry.plans import analytics, availability, billing, operations, outlook, reports, rooming
 
 ORACLE_SQL: dict[str, str] = {
     name.removesuffix("_SQL").lower(): sql
-    for module in (reports, availability, billing, operations, analytics)
+    for module in (reports, availability, billing, operations, analytics, rooming, outlook)
     for name, sql in vars(module).items()
     if name.endswith("_SQL") and isinstance(sql, str)
 }

@@ -5,8 +5,8 @@ at once: one plan for all requests instead of one lookup per request.
 
 * ``stay_requests`` parses and checks dates and required fields.
 * ``sellable_capacity`` counts sellable rooms per type.
-* ``overlap_counts`` counts overlapping bookings per date window and type,
-  through the binned interval join, on distinct date windows only.
+* ``overlap_counts`` counts overlapping bookings and their rooms per distinct
+  date window and type, from counts per date.
 * ``prices_on`` prices each (check-in day, type) from the pricing rules; a
   request then looks its price up by its check-in day.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostelry.functions import body as B
-from hostelry.operators.interval import overlap_pairs
+from hostelry.operators import interval
 from hostelry.sources.request_log import commands
 from hostelry.sources.seeds import DEFAULT_TAX_RATE
 from hostelry.sources.snapshot import Tables
@@ -97,15 +97,14 @@ def overlap_counts(t: Tables, windows: DataFrame) -> DataFrame:
 
     Counts bookings with status confirmed or checked_in and a room that
     overlap the window half-open; ``booked_rooms`` counts distinct rooms,
-    ``booked_rows`` booking rows.  Windows without overlaps give no row.
+    ``booked_rows`` booking rows.
     """
     stays = (t.bookings
              .filter(F.col("status").isin(HOLDING) & F.col("room_id").isNotNull())
-             .select("room_type_id", "room_id", F.col("check_in_date").alias("s_start"),
-                     F.col("check_out_date").alias("s_end")))
-    pairs = overlap_pairs(stays, windows.select("w_start", "w_end").distinct())
-    return pairs.groupBy("w_start", "w_end", "room_type_id").agg(
-        F.count_distinct("room_id").alias("booked_rooms"), F.count(F.lit(1)).alias("booked_rows"))
+             .select(F.col("room_type_id").alias("group"), F.col("room_id").alias("item"),
+                     F.col("check_in_date").alias("s_start"), F.col("check_out_date").alias("s_end")))
+    counts = interval.overlap_counts(stays, windows, t.room_types.select(F.col("id").alias("group")))
+    return counts.withColumnsRenamed({"group": "room_type_id", "items": "booked_rooms", "stays": "booked_rows"})
 
 
 def booked_rooms(t: Tables) -> DataFrame:

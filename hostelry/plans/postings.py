@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostelry.functions import body as B
-from hostelry.plans import billing, bookings, governance, intake, listings, operations
+from hostelry.plans import billing, bookings, governance, intake, listings, operations, rooming
 from hostelry.sources.request_log import commands, valid
 from hostelry.sources.snapshot import Tables, typed
 
@@ -58,12 +58,13 @@ def guest_uuid() -> Column:
     return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-3$3-8$4-$5")
 
 
-def invoice_rows(invoices: DataFrame, key: Column) -> DataFrame:
-    """Rows of the invoices table, numbered by year and ``key``.
+def invoice_rows(invoices: DataFrame, command: str | None = None) -> DataFrame:
+    """Rows of the invoices table, numbered by year and id.
 
-    Stays that ended before the log are numbered by booking.  Check-outs in the
-    log go on above the greatest booking id, by ``seq``, so the two never meet.
+    Invoices of a logged check-out take an odd id from its ``command`` number,
+    those of earlier stays an even one from the booking, so the two never meet.
     """
+    key = F.col(command) * 2 + 1 if command else F.col("booking_id") * 2
     number = F.concat_ws("-", F.lit("INV"), F.year("issued_at"), F.lpad(key.cast("string"), 19, "0"))
     return typed(invoices.withColumns({"id": key, "invoice_number": number, "total_amount": F.col("total"),
                                        "amount_paid": F.col("paid")}), "invoices")
@@ -131,7 +132,7 @@ def build_invoices(t: Tables, out: Output) -> DataFrame:
     built = out.write("built", billing.build_invoices(t))
     left = t.bookings.select(F.col("id").alias("booking_id"), F.col("checked_out_at").alias("issued_at"),
                              F.col("checked_out_by").alias("issued_by")).dropDuplicates(["booking_id"])
-    out.write("invoices", invoice_rows(built.join(left, "booking_id"), F.col("booking_id")))
+    out.write("invoices", invoice_rows(built.join(left, "booking_id")))
     return built
 
 
@@ -185,8 +186,8 @@ def checkout_billing(t: Tables, out: Output) -> DataFrame:
     guests = gone.select(F.col("id").alias("booking_id"), "guest_id", "tax_amount")
     out.write("invoices", invoice_rows(applied.join(guests, "booking_id").withColumns({
         "status": F.col("invoice_status"), "issued_by": F.col("checked_out_by"), "issued_at": F.col("checked_out_at")}),
-        new_id(t.bookings)))
-    out.store("audit_logs", audit_rows(t, "check_out", "CHECK_OUT").join(applied.select("seq"), "seq"))
+        "seq"))
+    out.store("audit_logs", audit_rows(t, "check_out", "CHECK_OUT").join(applied.select(F.col("seq").alias("id")), "id"))
     return judged
 
 
@@ -213,7 +214,7 @@ def replay_booking_commands(t: Tables, out: Output) -> DataFrame:
         new_id(t.extra_charges).alias("id"), "booking_id", B.text("description").alias("description"),
         amount.alias("amount"), quantity.alias("quantity"), F.col("staff_id").alias("added_by"),
         F.col("ts").alias("created_at")))
-    out.write("invoices", invoice_rows(results["invoices"], new_id(t.bookings)))
+    out.write("invoices", invoice_rows(results["invoices"], "seq"))
     out.write("room_events", results["room_events"])
     out.store("audit_logs", governance.audit_rows(t, bookings.BOOKING_OPS).withColumnRenamed("seq", "id"))
     return changed
@@ -302,6 +303,13 @@ def append_guests(t: Tables, out: Output) -> DataFrame:
     return judged
 
 
+def assign_rooms(t: Tables, out: Output) -> DataFrame:
+    """Rooms for bookings without one, and those bookings with their new rooms."""
+    found = out.write("assignments", rooming.assign_rooms(t))
+    out.store("bookings", changed_rows(t.bookings, found.filter("room_id IS NOT NULL").withColumnRenamed("booking_id", "id")))
+    return found
+
+
 # Rooms, tasks, tickets and items ---------------------------------------------
 
 def add_room_images(t: Tables, out: Output) -> DataFrame:

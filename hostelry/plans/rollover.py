@@ -50,7 +50,7 @@ def next_snapshot(t: Tables, out: Output) -> DataFrame:
         new, now = added[name].count() if name in added else 0, after.count()
         counts.append((name, before, new, before + new - now, now))
 
-    out.write("invoices", postings.invoice_rows(replayed["invoices"], new_id(t.bookings)))
+    out.write("invoices", postings.invoice_rows(replayed["invoices"], "seq"))
     out.store("audit_logs", governance.audit_rows(t).withColumn("id", F.col("seq")))
     out.write("rejects", refused(t))
     return t.spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_added bigint, "

@@ -58,7 +58,7 @@ def test_checkout_leaves_invoice_dirty_room_and_task(run):
     assert [(r.id, r.status, r.checked_out_by) for r in written("bookings")] == [(1, "checked_out", 5)]
     assert [(r.room_id, r.status) for r in written("room_events")] == [(3, "dirty")]
     assert [(r.room_id, r.task_type, r.priority) for r in written("housekeeping_tasks")] == [(3, "checkout_clean", "high")]
-    assert [(r.booking_id, r.total, r.status) for r in written("invoices")] == [(1, Decimal("220.00"), "partial")]
+    assert [(r.booking_id, r.total_amount, r.status) for r in written("invoices")] == [(1, Decimal("220.00"), "partial")]
 
 
 def test_next_snapshot_keeps_order_of_notes_and_edits(run):
