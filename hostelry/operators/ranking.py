@@ -24,11 +24,15 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position",
-                    partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row under ``order``."""
+def global_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None,
+                    columns: list[Column | str] | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row under ``order``.
+
+    With ``columns`` only these are kept, and only these and the sort keys are
+    shuffled.
+    """
     n = partitions or _partitions(df)
-    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order).select(*(columns or ["*"]))
                           .withColumn("_pid", F.spark_partition_id())
                           .withColumn("_local", F.monotonically_increasing_id()
                                       - F.shiftleft(F.col("_pid").cast("bigint"), _LOW_BITS)), "positions")
@@ -39,6 +43,23 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
             .drop("_pid", "_local", "_offset"))
 
 
+def listed(df: DataFrame, order: list[Column], *columns: Column | str) -> DataFrame:
+    """``position`` under ``order``, and ``columns``."""
+    rows = global_position(df, order, columns=list(columns))
+    return rows.select("position", *(c for c in rows.columns if c != "position"))
+
+
+def first_page(df: DataFrame, order: list[Column], page, limit, *columns: Column | str) -> DataFrame:
+    """The rows that ``paginate`` would take from the whole list, without sorting or numbering that list.
+
+    Spark keeps the best rows of every task only, so the rest is never shuffled.
+    """
+    offset, size = _page(page, limit)
+    rows = df.orderBy(*order).offset(offset).limit(size).withColumn(
+        "position", F.row_number().over(Window.orderBy(*order)) + F.lit(offset).cast("bigint"))
+    return rows.select("position", *columns)
+
+
 def paginate(df: DataFrame, page=None, limit=None, position: str = "position",
              default_limit: int = 20, max_limit: int = 100) -> DataFrame:
     """One page of a positioned list.
@@ -47,12 +68,15 @@ def paginate(df: DataFrame, page=None, limit=None, position: str = "position",
     above ``max_limit`` are capped; a page of 0 or not a number is page 1.
     The page holds positions offset + 1 to offset + limit.
     """
-    lim = _as_int(limit)
-    lim = default_limit if not lim or lim <= 0 else min(lim, max_limit)
-    pg = _as_int(page)
-    pg = 1 if not pg or pg <= 0 else pg
-    offset = (pg - 1) * lim
-    return df.filter((F.col(position) > offset) & (F.col(position) <= offset + lim))
+    offset, size = _page(page, limit, default_limit, max_limit)
+    return df.filter((F.col(position) > offset) & (F.col(position) <= offset + size))
+
+
+def _page(page, limit, default_limit: int = 20, max_limit: int = 100) -> tuple[int, int]:
+    """(rows before the page, rows on it)."""
+    size, number = _as_int(limit), _as_int(page)
+    size = default_limit if not size or size <= 0 else min(size, max_limit)
+    return (max(number or 1, 1) - 1) * size, size
 
 
 def _as_int(v):

@@ -23,7 +23,7 @@ from hostelry.plans.billing import (booking_commands, charge_fields, charge_tota
                                     invoice_columns, ordered_notes, payment_fields, refund_fields)
 from hostelry.sources.request_log import commands
 from hostelry.sources.schemas import BOOKING_STATUSES
-from hostelry.sources.snapshot import Tables, conform
+from hostelry.sources.snapshot import Tables
 
 OPEN = ["confirmed", "pending"]
 NOT_CANCELLABLE = ["checked_in", "checked_out", "cancelled"]
@@ -203,7 +203,7 @@ def replay_commands(t: Tables) -> DataFrame:
     applied, reject_reason, kind, and the typed payload values.
     """
     cmds = commands(t.request_log, BOOKING_OPS)
-    snap = conform(t.bookings, "bookings")
+    snap = t.settled_bookings
     known = snap.select(F.col("id").alias("entity_id"), F.lit(True).alias("_known"))
     cmds = cmds.join(known, "entity_id", "left").withColumnRenamed("entity_id", "booking_id")
     pay_ok, pay_amt = payment_fields()
@@ -275,7 +275,7 @@ def replay(t: Tables) -> dict[str, DataFrame]:
     with a named room, dirty on check-out of a booking with a room).
     """
     cmds = t.once(replay_commands)
-    snap = conform(t.bookings, "bookings")
+    snap = t.settled_bookings
     op = F.col("op")
     app = cmds.filter("applied")
     room_is_write, room_value = _room_write()
@@ -370,7 +370,7 @@ def next_snapshot(t: Tables, changed: DataFrame) -> DataFrame:
     notes = (app.withColumn("_note", note).filter(F.col("_note").isNotNull())
              .join(writes.select("booking_id", "_noted"), "booking_id").filter(F.col("seq") > F.col("_noted"))
              .groupBy("booking_id").agg(ordered_notes(F.col("_note"), F.col("seq")).alias("_notes")))
-    snap = conform(t.bookings, "bookings").drop("nights", "balance_due")
+    snap = t.settled_bookings.drop("nights", "balance_due")
     settled = [c for c in changed.columns if c not in ("booking_id", "applied")]
     j = (snap.withColumnRenamed("id", "booking_id")
          .join(changed.select("booking_id", F.struct(*settled).alias("_settled")), "booking_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hostelry.functions import body as B
 from hostelry.functions.text import contains_any, sort_key
-from hostelry.operators.ranking import global_position, paginate
+from hostelry.operators.ranking import first_page, listed
 from hostelry.plans.reports import ARRIVING, _d, lost_item_details, payment_register
 from hostelry.sources.request_log import commands, valid
 from hostelry.sources.snapshot import Tables
@@ -57,8 +57,12 @@ def booking_details(t: Tables, bookings: DataFrame | None = None, with_type: boo
 
 # Bookings ------------------------------------------------------------------
 
-def list_bookings(t: Tables, status=None, search=None, check_in_date=None, check_out_date=None,
-                  room_id=None, room_type_id=None, vip_only=False) -> DataFrame:
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("created_at"), F.asc("id")]
+
+
+def _found_bookings(t: Tables, status=None, search=None, check_in_date=None, check_out_date=None,
+                    room_id=None, room_type_id=None, vip_only=False) -> DataFrame:
     b = t.bookings
     if status is not None:
         b = b.filter(F.col("status") == status)
@@ -72,23 +76,24 @@ def list_bookings(t: Tables, status=None, search=None, check_in_date=None, check
         b = b.filter(F.col("room_type_id") == room_type_id)
     if vip_only:
         b = b.filter(F.col("is_vip") == F.lit(True))
-    j = booking_details(t, b).filter(contains_any(["booking_ref", "first_name", "last_name", "email"], search))
-    return global_position(j, [F.col("created_at").desc_nulls_last(), F.col("id")]).select(
-        "position", "id", "booking_ref", "status", "check_in_date", "check_out_date", "first_name",
-        "last_name", "email", "room_type_name", "room_number")
+    return booking_details(t, b).filter(contains_any(["booking_ref", "first_name", "last_name", "email"], search))
+
+
+def list_bookings(t: Tables, **filters) -> DataFrame:
+    return listed(_found_bookings(t, **filters), _newest_first(), "id", "booking_ref", "status", "check_in_date", "check_out_date",
+                  "first_name", "last_name", "email", "room_type_name", "room_number")
 
 
 def paginate_bookings(t: Tables, page=1, limit=20) -> DataFrame:
-    return paginate(list_bookings(t), page, limit).select("position", "id", "booking_ref", "status",
-                                                          "check_in_date")
+    return first_page(_found_bookings(t), _newest_first(), page, limit, "id", "booking_ref", "status", "check_in_date")
 
 
 def arrivals(t: Tables, as_of) -> DataFrame:
     b = t.bookings.filter((F.col("check_in_date") == F.lit(_d(as_of))) & F.col("status").isin(ARRIVING))
     j = booking_details(t, b)
-    return global_position(j, [F.col("is_vip").desc_nulls_last(), F.col("id")]).select(
-        "position", "id", "booking_ref", "is_vip", "guest_vip", "first_name", "last_name", "room_type_name",
-        "room_number", "status")
+    return listed(j, [F.col("is_vip").desc_nulls_last(), F.col("id")],
+                  "id", "booking_ref", "is_vip", "guest_vip", "first_name", "last_name", "room_type_name",
+                  "room_number", "status")
 
 
 def departures(t: Tables, as_of) -> DataFrame:
@@ -103,9 +108,9 @@ def overdue_arrivals(t: Tables, as_of) -> DataFrame:
     day = F.lit(_d(as_of))
     b = t.bookings.filter((F.col("check_in_date") < day) & F.col("status").isin(ARRIVING))
     j = b.join(_guests(t), "guest_id").join(_types(t), "room_type_id")
-    return global_position(j, [F.col("check_in_date"), F.col("id")]).select(
-        "position", "id", "booking_ref", "check_in_date",
-        F.datediff(day, "check_in_date").cast("int").alias("days_overdue"), "status", "first_name", "last_name")
+    return listed(j, [F.col("check_in_date"), F.col("id")],
+                  "id", "booking_ref", "check_in_date",
+                  F.datediff(day, "check_in_date").cast("int").alias("days_overdue"), "status", "first_name", "last_name")
 
 
 def booking_calendar(t: Tables, start, end) -> DataFrame:
@@ -113,9 +118,9 @@ def booking_calendar(t: Tables, start, end) -> DataFrame:
     b = t.bookings.filter((F.col("check_in_date") <= F.lit(_d(end))) & (F.col("check_out_date") >= F.lit(_d(start)))
                           & ~F.col("status").isin("cancelled", "archived") & F.col("status").isNotNull())
     j = booking_details(t, b, with_type=False)
-    return global_position(j, [F.col("check_in_date"), F.col("id")]).select(
-        "position", "id", "booking_ref", "check_in_date", "check_out_date", "status", "room_id", "room_number",
-        "first_name", "last_name")
+    return listed(j, [F.col("check_in_date"), F.col("id")],
+                  "id", "booking_ref", "check_in_date", "check_out_date", "status", "room_id", "room_number",
+                  "first_name", "last_name")
 
 
 def booking_folios(t: Tables) -> DataFrame:
@@ -151,8 +156,8 @@ def search_guests(t: Tables, search=None, vip_only=False) -> DataFrame:
     g = t.guests.filter(contains_any(["first_name", "last_name", "email", "phone", "id_number"], search))
     if vip_only:
         g = g.filter(F.col("is_vip") == F.lit(True))
-    return global_position(g, [sort_key("first_name"), F.col("id")]).select(
-        "position", "id", "first_name", "last_name", "email", "phone", "is_vip")
+    return listed(g, [sort_key("first_name"), F.col("id")],
+                  "id", "first_name", "last_name", "email", "phone", "is_vip")
 
 
 def guest_history(t: Tables, n: int = 20) -> DataFrame:
@@ -196,8 +201,8 @@ def list_rooms(t: Tables, status=None, room_type_id=None, floor=None) -> DataFra
     types = t.room_types.select(F.col("id").alias("room_type_id"), F.col("name").alias("room_type_name"),
                                 "base_price")
     j = r.join(types, "room_type_id")
-    return global_position(j, [room_number_key(), F.col("id")]).select(
-        "position", "id", "room_number", "floor", "status", "is_active", "room_type_name", "base_price")
+    return listed(j, [room_number_key(), F.col("id")],
+                  "id", "room_number", "floor", "status", "is_active", "room_type_name", "base_price")
 
 
 def room_images(t: Tables) -> DataFrame:
@@ -231,15 +236,15 @@ def room_type_catalog(t: Tables, active_only: bool = True) -> DataFrame:
     j = types.withColumnRenamed("id", "room_type_id").join(imgs, "room_type_id", "left")
     images = F.transform(F.coalesce("_i", F.array()), lambda x: x["image_path"])
     j = j.withColumn("images", images)
-    return global_position(j, [F.col("sort_order"), F.col("base_price"), F.col("room_type_id")]).select(
-        "position", "room_type_id", "name", "slug", "base_price", "max_adults", "amenities", "images")
+    return listed(j, [F.col("sort_order"), F.col("base_price"), F.col("room_type_id")],
+                  "room_type_id", "name", "slug", "base_price", "max_adults", "amenities", "images")
 
 
 def list_pricing_rules(t: Tables) -> DataFrame:
     j = t.pricing_rules.join(_types(t), "room_type_id", "left")
-    return global_position(j, [F.col("created_at").desc_nulls_last(), F.col("id")]).select(
-        "position", "id", "name", "type", "room_type_id", "room_type_name", "price_override",
-        "price_modifier_pct", "start_date", "end_date", "is_active")
+    return listed(j, [F.col("created_at").desc_nulls_last(), F.col("id")],
+                  "id", "name", "type", "room_type_id", "room_type_name", "price_override",
+                  "price_modifier_pct", "start_date", "end_date", "is_active")
 
 
 # Work queues ---------------------------------------------------------------
@@ -265,9 +270,9 @@ def housekeeping_queue(t: Tables, status=None, task_type=None, assigned_to=None,
     rooms = t.rooms.select(F.col("id").alias("room_id"), "room_number", "room_type_id")
     j = (tasks.join(rooms, "room_id").join(_types(t), "room_type_id")
          .join(_staff_names(t, "assigned_to", "assignee_name"), "assigned_to", "left"))
-    return global_position(j, [priority_rank(), F.col("created_at"), F.col("id")]).select(
-        "position", "id", "room_number", "room_type_name", "task_type", "status", "priority", "assignee_name",
-        "created_at")
+    return listed(j, [priority_rank(), F.col("created_at"), F.col("id")],
+                  "id", "room_number", "room_type_name", "task_type", "status", "priority", "assignee_name",
+                  "created_at")
 
 
 def room_cleaning_overview(t: Tables) -> DataFrame:
@@ -277,9 +282,9 @@ def room_cleaning_overview(t: Tables) -> DataFrame:
         F.struct("created_at", "id")).alias("_l"))
     r = t.rooms.filter(F.col("is_active") == F.lit(True)).withColumnRenamed("id", "room_id")
     j = r.join(latest, "room_id", "left")
-    return global_position(j, [F.col("floor").asc_nulls_first(), room_number_key(), F.col("room_id")]).select(
-        "position", "room_id", "room_number", "floor", "status", F.col("_l.latest_task_status"),
-        F.col("_l.latest_assigned_to"))
+    return listed(j, [F.col("floor").asc_nulls_first(), room_number_key(), F.col("room_id")],
+                  "room_id", "room_number", "floor", "status", F.col("_l.latest_task_status"),
+                  F.col("_l.latest_assigned_to"))
 
 
 def maintenance_queue(t: Tables, ids=None, status=None, priority=None, category=None, room_id=None,
@@ -296,9 +301,9 @@ def maintenance_queue(t: Tables, ids=None, status=None, priority=None, category=
     j = (tickets.join(_rooms(t), "room_id", "left")
          .join(_staff_names(t, "assigned_to", "assignee_name"), "assigned_to", "left")
          .join(_staff_names(t, "reported_by", "reporter_name"), "reported_by", "left"))
-    return global_position(j, [priority_rank(), F.col("created_at").desc_nulls_last(), F.col("id")]).select(
-        "position", "id", "title", "room_number", "category", "priority", "status", "assignee_name",
-        "reporter_name", "created_at")
+    return listed(j, [priority_rank(), F.col("created_at").desc_nulls_last(), F.col("id")],
+                  "id", "title", "room_number", "category", "priority", "status", "assignee_name",
+                  "reporter_name", "created_at")
 
 
 # Lost and found, staff -----------------------------------------------------
@@ -313,9 +318,9 @@ def search_lost_found(t: Tables, search=None, status=None, category=None, keys=N
         keys = list(keys)
         items = items.filter(F.col("id").isin([k for k in keys if isinstance(k, int)])
                              | F.col("item_ref").isin([k for k in keys if isinstance(k, str)]))
-    return global_position(items, [F.col("date_found").desc_nulls_last(), F.col("id")]).select(
-        "position", "id", "item_ref", "item_name", "category", "status", "room_number", "guest_first_name",
-        "guest_last_name", "found_by_name", "date_found")
+    return listed(items, [F.col("date_found").desc_nulls_last(), F.col("id")],
+                  "id", "item_ref", "item_name", "category", "status", "room_number", "guest_first_name",
+                  "guest_last_name", "found_by_name", "date_found")
 
 
 def list_staff(t: Tables, role=None, is_active=None, search=None) -> DataFrame:
@@ -324,8 +329,8 @@ def list_staff(t: Tables, role=None, is_active=None, search=None) -> DataFrame:
         s = s.filter(F.col("role") == role)
     if is_active is not None:
         s = s.filter(F.col("is_active") == F.lit(bool(is_active)))
-    return global_position(s, [sort_key("full_name"), F.col("id")]).select(
-        "position", "id", "uuid", "full_name", "email", "role", "phone", "is_active", "last_login")
+    return listed(s, [sort_key("full_name"), F.col("id")],
+                  "id", "uuid", "full_name", "email", "role", "phone", "is_active", "last_login")
 
 
 # Inbox ---------------------------------------------------------------------

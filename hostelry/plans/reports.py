@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostelry.operators.ranking import global_position
+from hostelry.operators.ranking import listed
 from hostelry.sources.snapshot import Tables
 
 ARRIVING = ["confirmed", "pending"]
@@ -148,8 +148,8 @@ def occupancy_by_room_type(t: Tables, start, end) -> DataFrame:
     per_type = _counted_stays(t, start, end).groupBy("room_type_id").agg(*_stay_measures())
     types = t.room_types.select(F.col("id").alias("room_type_id"), F.col("name").alias("room_type_name"))
     j = per_type.join(types, "room_type_id")
-    return global_position(j, [F.col("revenue").desc_nulls_last(), F.col("room_type_id")]).select(
-        "position", "room_type_id", "room_type_name", "bookings", "total_nights", "revenue")
+    return listed(j, [F.col("revenue").desc_nulls_last(), F.col("room_type_id")],
+                  "room_type_id", "room_type_name", "bookings", "total_nights", "revenue")
 
 
 def occupancy_summary(t: Tables, start, end) -> DataFrame:
@@ -178,7 +178,9 @@ def payment_register(t: Tables, start, end, method=None, type_=None) -> DataFram
     staff = t.staff.select(F.col("id").alias("processed_by"), F.col("full_name").alias("processed_by_name"))
     j = (pay.join(bookings, "booking_id").join(guests, "_bg")
          .join(staff, "processed_by", "left"))
-    return global_position(j, [F.col("created_at").desc_nulls_last(), F.col("id")])
+    return listed(j, [F.col("created_at").desc_nulls_last(), F.col("id")],
+                  "id", "payment_ref", "booking_ref", "first_name", "last_name", "amount", "method", "type", "status",
+                  "processed_by_name", "created_at")
 
 
 def payments_report(t: Tables, start, end) -> DataFrame:
@@ -203,9 +205,9 @@ def lost_found_report(t: Tables) -> DataFrame:
     items = lost_item_details(t)
     counts = lost_found_status_counts(t).withColumnRenamed("item_count", "status_count")
     j = items.join(counts, items["status"].eqNullSafe(counts["status"]), "left").drop(counts["status"])
-    return global_position(j, [F.col("date_found").desc_nulls_last(), F.col("id")]).select(
-        "position", "id", "item_ref", "item_name", "status", "room_number", "guest_first_name",
-        "guest_last_name", "found_by_name", "date_found", "status_count")
+    return listed(j, [F.col("date_found").desc_nulls_last(), F.col("id")],
+                  "id", "item_ref", "item_name", "status", "room_number", "guest_first_name",
+                  "guest_last_name", "found_by_name", "date_found", "status_count")
 
 
 def housekeeping_performance(t: Tables, start, end) -> DataFrame:

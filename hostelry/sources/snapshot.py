@@ -66,6 +66,16 @@ class Tables:
             self._steps[name] = materialize(step(self), name.replace("_", "-"))
         return self._steps[name]
 
+    @property
+    def settled_bookings(self) -> DataFrame:
+        """Conformed bookings; an override by this name is taken as it is.
+
+        Conforming a state twice would fill in defaults where a command had
+        cleared a column.
+        """
+        settled = self._frames.get("settled_bookings")
+        return settled if settled is not None else conform(self.bookings, "bookings")
+
     @property
     def payments_once(self) -> DataFrame:
         """Payments with rows that were sent twice kept once (copies share an id)."""

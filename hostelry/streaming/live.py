@@ -9,8 +9,7 @@ twice.  A stop and restart resumes from the checkpoint.
   lateness), de-duplication on ``payment_ref`` within the watermark, daily
   tumbling windows in update mode.
 * ``stream_booking_state``: the ordered booking replay applied per micro-batch
-  to the state left by earlier batches; a command whose seq is not above the
-  last seq seen for its booking is stale and rejected.
+  to the bookings it names, from the state left by earlier batches.
 * ``stream_room_board``: every received room-affecting row is kept, and each
   batch settles the board again from all rows received so far, so the arrival
   order of rows does not change the result.
@@ -24,10 +23,8 @@ from pyspark.sql import functions as F
 from hostelry.plans.bookings import BOOKING_OPS, replay
 from hostelry.plans.operations import room_status_board
 from hostelry.session import prepare
-from hostelry.sources.snapshot import Tables, conform
+from hostelry.sources.snapshot import Tables
 
-STATE_COLUMNS = ["status", "room_type_id", "room_id", "is_vip", "amount_paid", "discount_amount", "total_amount",
-                 "extra_charges"]
 ROOM_OPS = ["room_status", "housekeeping_room_status", "desk_booking", "task_status", "ticket_create",
             "ticket_complete"]
 
@@ -94,65 +91,98 @@ def revenue_view(spark: SparkSession, out: str) -> DataFrame:
 
 # Booking state --------------------------------------------------------------------
 
-def booking_state(spark: SparkSession, base: DataFrame, state_dir: str, before: int | None = None) -> DataFrame:
-    """Conformed bookings with the changes of earlier micro-batches applied.
+STATE_TYPES = {"status": "string", "room_type_id": "bigint", "room_id": "bigint", "is_vip": "boolean",
+               **{c: "decimal(12,2)" for c in ("amount_paid", "discount_amount", "total_amount", "extra_charges")}}
+STATE_SCHEMA = ", ".join(["booking_id bigint", *(f"{c} {kind}" for c, kind in STATE_TYPES.items()),
+                          "applied bigint", "last_seq bigint"])
+#: After so many micro-batches their changes are merged, so a batch reads at most this many.
+MERGE_EVERY = 10
 
-    Adds ``_applied`` (commands applied so far) and ``_last_seq`` (highest seq
-    seen per booking).
+
+def _changed_bookings(spark: SparkSession, state_dir: str, before: int, merge: bool = False) -> DataFrame:
+    """Bookings that commands reached before the micro-batch ``before``, each with its latest state.
+
+    ``applied`` counts the commands that changed the booking, ``last_seq`` is
+    the highest seq it has seen.  A booking that is missing here still has its
+    snapshot values; one that is here has these values, nulls included.
     """
-    deltas = _batches(spark, state_dir, before)
-    start = base.withColumn("_applied", F.lit(0).cast("bigint")).withColumn("_last_seq", F.lit(None).cast("bigint"))
-    if deltas is None:
-        return start
-    latest = deltas.groupBy("booking_id").agg(F.max_by(F.struct(*STATE_COLUMNS, "_applied", "_last_seq"),
-                                                       "batch_id").alias("_d"))
-    j = start.join(latest.withColumnRenamed("booking_id", "id"), "id", "left")
-    return j.select(*[F.when(F.col("_d").isNull(), F.col(c)).otherwise(F.col(f"_d.{c}")).alias(c)
-                      if c in [*STATE_COLUMNS, "_applied", "_last_seq"] else F.col(c)
-                      for c in start.columns])
+    merged = max((before - 1 - merge) // MERGE_EVERY * MERGE_EVERY, 0)
+    folders = [f"{state_dir}/changes/{batch}" for batch in range(merged + (merged > 0), before)]
+    if merged > 0:
+        folders.append(f"{state_dir}/merged/{merged}")
+    if not folders:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    rows = spark.read.schema(STATE_SCHEMA).parquet(*folders)
+    values = [c for c in rows.columns if c != "booking_id"]
+    return rows.groupBy("booking_id").agg(F.max_by(F.struct(*values), "last_seq").alias("_s")).select("booking_id", "_s.*")
 
 
 def stream_booking_state(spark: SparkSession, root: str, log_path: str, state_dir: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
+    """Bookings as the log's commands leave them, kept micro-batch by micro-batch.
+
+    Each batch settles only the bookings it names, from the state that earlier
+    batches left.  ``<state_dir>/outcomes`` gets every command with its outcome;
+    a command whose seq is not above the last one seen by its booking is
+    refused as stale.
+    """
     prepare(spark)
     t = Tables(spark, root)
-    base = conform(t.bookings, "bookings")
-    schema = spark.read.parquet(log_path).schema
-    src = _stream(spark, log_path, schema, files_per_batch).filter(F.col("op").isin(BOOKING_OPS))
+    src = _stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch).filter(F.col("op").isin(BOOKING_OPS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = booking_state(spark, base, state_dir, before=batch_id)
-        last = state.select(F.col("id").alias("entity_id"), "_last_seq")
-        fresh = batch.join(last, "entity_id", "left").filter(
-            F.col("_last_seq").isNull() | (F.col("seq") > F.col("_last_seq"))).drop("_last_seq")
-        tt = t.override(bookings=state.drop("_applied", "_last_seq", "nights", "balance_due"), request_log=fresh)
-        changed = replay(tt)["bookings"]
-        seen = fresh.groupBy(F.col("entity_id").alias("booking_id")).agg(F.max("seq").alias("_seen"))
-        prev = state.select(F.col("id").alias("booking_id"), *STATE_COLUMNS, "_applied", "_last_seq")
-        delta = (seen.join(prev, "booking_id").join(changed.select("booking_id", *[F.col(c).alias(f"_n_{c}")
-                                                                                    for c in STATE_COLUMNS],
-                                                                     F.col("applied").alias("_n_applied")),
-                                                     "booking_id", "left"))
-        new_cols = [F.when(F.col("_n_applied").isNull(), F.col(c)).otherwise(F.col(f"_n_{c}")).alias(c)
-                    for c in STATE_COLUMNS]
-        (delta.select("booking_id", *new_cols,
-                      (F.col("_applied") + F.coalesce("_n_applied", F.lit(0))).cast("bigint").alias("_applied"),
-                      F.greatest(F.coalesce("_last_seq", F.lit(-1)), F.col("_seen")).alias("_last_seq"))
-         .write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}"))
+        batch = batch.distinct().persist()
+        try:
+            named = batch.select(F.col("entity_id").alias("id")).distinct()
+            before = _changed_bookings(spark, state_dir, batch_id).withColumnRenamed("booking_id", "id").join(
+                named, "id", "left_semi")
+            states = t.settled_bookings.join(named, "id", "left_semi").join(
+                before.select("id", F.struct(*STATE_TYPES, "applied", "last_seq").alias("_s")), "id", "left")
+            settled = states.select(
+                *[F.when(F.col("_s").isNull(), F.col(c)).otherwise(F.col(f"_s.{c}")).cast(STATE_TYPES[c]).alias(c)
+                  if c in STATE_TYPES else F.col(c) for c in t.settled_bookings.columns],
+                F.coalesce("_s.applied", F.lit(0)).alias("applied"), F.coalesce("_s.last_seq", F.lit(-1)).alias("last_seq"))
+            judged = batch.join(settled.select(F.col("id").alias("entity_id"), "last_seq"), "entity_id", "left").withColumn(
+                "stale", F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False)))
+            results = replay(t.override(settled_bookings=settled.drop("applied", "last_seq"),
+                                        request_log=judged.filter("NOT stale").select(*batch.columns)))
+            _write_changes(settled, results["bookings"], judged, f"{state_dir}/changes/{batch_id}")
+            refused = judged.filter("stale").select("seq", "ts", "op", F.col("entity_id").alias("booking_id"),
+                                                    F.lit(False).alias("applied"), F.lit("stale").alias("reject_reason"))
+            results["outcomes"].select(*refused.columns).unionByName(refused).write.mode("overwrite").parquet(
+                f"{state_dir}/outcomes/batch_id={batch_id}")
+            if batch_id and batch_id % MERGE_EVERY == 0:
+                _changed_bookings(spark, state_dir, batch_id + 1, merge=True).write.mode("overwrite").parquet(
+                    f"{state_dir}/merged/{batch_id}")
+        finally:
+            batch.unpersist()
 
     _run(src.writeStream.foreachBatch(apply), checkpoint)
-    return booking_state_view(spark, base, state_dir)
-
-
-def booking_state_view(spark: SparkSession, base: DataFrame, state_dir: str) -> DataFrame:
-    s = booking_state(spark, base, state_dir)
-    return s.filter(F.col("_applied") > 0).select(
-        F.col("id").alias("booking_id"), "status", "room_type_id", "room_id", "is_vip",
-        F.col("amount_paid").cast("decimal(12,2)").alias("amount_paid"),
-        F.col("discount_amount").cast("decimal(12,2)").alias("discount_amount"),
-        F.col("total_amount").cast("decimal(12,2)").alias("total_amount"),
-        F.col("extra_charges").cast("decimal(12,2)").alias("extra_charges"),
-        F.col("_applied").alias("applied"))
+    return booking_state_view(spark, state_dir)
+
+
+def _write_changes(settled: DataFrame, changed: DataFrame, judged: DataFrame, folder: str) -> None:
+    """The new state of every known booking that the batch names."""
+    seen = judged.groupBy(F.col("entity_id").alias("id")).agg(F.max("seq").alias("_seen"))
+    new = changed.select(F.col("booking_id").alias("id"), F.struct(*STATE_TYPES, "applied").alias("_n"))
+    rows = settled.join(seen, "id").join(new, "id", "left")
+    rows.select(F.col("id").alias("booking_id"),
+                *[F.when(F.col("_n").isNull(), F.col(c)).otherwise(F.col(f"_n.{c}")).cast(kind).alias(c)
+                  for c, kind in STATE_TYPES.items()],
+                (F.col("applied") + F.coalesce("_n.applied", F.lit(0))).cast("bigint").alias("applied"),
+                F.greatest("last_seq", "_seen").cast("bigint").alias("last_seq")).write.mode("overwrite").parquet(folder)
+
+
+def booking_state_view(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every booking that commands changed so far, as they left it."""
+    done = _batch_count(spark, f"{state_dir}/changes")
+    return _changed_bookings(spark, state_dir, done).filter("applied > 0").drop("last_seq")
+
+
+def _batch_count(spark: SparkSession, folder: str) -> int:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return 1 + max((int(status.getPath().getName()) for status in fs.listStatus(path)), default=-1) if fs.exists(path) else 0
 
 
 # Room board -------------------------------------------------------------------------

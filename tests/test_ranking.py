@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from hostelry.operators.ranking import global_position, paginate
+from hostelry.operators.ranking import first_page, global_position, listed, paginate
 
 
 def test_global_position_matches_sort(spark):
@@ -27,3 +27,15 @@ def test_positions_are_unique_beyond_the_sampled_rows(spark):
     got = global_position(df, [F.col("k"), F.col("id")], partitions=16)
     assert got.select("position").distinct().count() == 60000
     assert got.agg(F.max("position")).first()[0] == 60000
+
+
+def test_one_page_equals_the_whole_list(spark):
+    df = spark.range(0, 450).select("id", (F.col("id") * 7919 % 100).alias("k"), F.lit("long note").alias("note"))
+    order = [F.desc("k"), F.asc("id")]
+    whole = listed(df, order, "id")
+    plan = first_page(df, order, 3, 20, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    for page, limit in ((1, 20), (3, 500), (0, "x"), (9, 60), (5, 100)):
+        one = first_page(df, order, page, limit, "id")
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, paginate(whole, page, limit).collect()))
+    assert whole.columns == ["position", "id"]

@@ -2,8 +2,13 @@
 
 import os
 import tempfile
+import time
+
+from helpers import frame
+from test_postings import booking, command
 
 from hostelry.plans import reports
+from hostelry.plans.bookings import replay_booking_commands
 from hostelry.sources.snapshot import Tables
 from hostelry.streaming import live
 
@@ -23,3 +28,41 @@ def test_revenue_stream_equals_batch_after_restart(spark, sf01):
     t = Tables(spark, sf01)
     want = reports.revenue_daily(t, "1900-01-01", "2100-01-01")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_booking_state_over_many_batches_and_a_restart(spark, tmp_path, monkeypatch):
+    """Made-up commands: cleared columns stay cleared, resent ones are refused, and the result equals one replay."""
+    monkeypatch.setattr(live, "MERGE_EVERY", 2)
+    stays = [booking(i) for i in range(1, 5)]
+    parts = [
+        [command(1, "update_booking", 1, status=None, is_vip=None, room_id=None), command(2, "check_in", 2, room_id=8)],
+        [command(3, "check_in", 1, room_id=4), command(4, "payment", 2, amount=30, method="cash")],
+        [command(2, "check_in", 2, room_id=8), command(5, "check_out", 2), command(6, "cancel", 99)],
+        [command(7, "no_show", 3), command(8, "discount", 1, discount_amount=10)],
+        [command(9, "cancel", 3), command(10, "set_vip", 4), command(4, "payment", 2, amount=30, method="cash")],
+        [command(11, "refund", 2, amount=5), command(12, "cancel", 2)]]
+    for name, rows in (("bookings", stays), ("extra_charges", [])):
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/snapshot/{name}.parquet")
+    log = f"{tmp_path}/log"
+
+    def arrive(part):
+        frame(spark, "request_log", part).coalesce(1).write.mode("append").parquet(log)
+        time.sleep(0.05)  # the files' times give their order
+
+    def run():
+        return live.stream_booking_state(spark, f"{tmp_path}/snapshot", log, f"{tmp_path}/state", f"{tmp_path}/progress", 1)
+
+    for part in parts[:4]:
+        arrive(part)
+    run()
+    for part in parts[4:]:
+        arrive(part)
+    got = run()
+    whole = replay_booking_commands(Tables(spark, f"{tmp_path}/snapshot").override(
+        request_log=frame(spark, "request_log", [row for part in parts for row in part])))
+    assert sorted(map(tuple, got.select(*whole.columns).collect())) == sorted(map(tuple, whole.collect()))
+    first = got.filter("booking_id = 1").first()
+    assert (first.status, first.room_id, first.is_vip) == (None, None, None)
+    outcomes = spark.read.parquet(f"{tmp_path}/state/outcomes")
+    assert sorted(r.seq for r in outcomes.filter("reject_reason = 'stale'").collect()) == [2, 4]
+    assert outcomes.filter("reject_reason = 'unknown_booking'").count() == 1
