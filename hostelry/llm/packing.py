@@ -17,7 +17,6 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +28,8 @@ from tokenizers import Tokenizer
 
 from hostelry.session import materialize
 
-#: Words, and parts of words, whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Characters of words whose ids a Python worker remembers before it starts afresh.
+REMEMBERED = 6_000_000
 #: How a pattern ends that takes runs of letters, single digits and runs of other marks.
 LETTERS_OR_MARKS = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Latin letters, whose lower case is one letter too, between ASCII marks other than the apostrophe.
@@ -103,21 +102,15 @@ def plan(counts: dict[int, int], capacity: int) -> list[Placement]:
     return made
 
 
-def part_tokenizer(tokenizer_json: str) -> Tokenizer | None:
-    """The tokenizer without its text preparation, for parts of words already prepared.
-
-    Only for tokenizers that lower-case a text and then take every run of
-    letters and every run of marks by itself; None for any other.
-    """
+def takes_runs_apart(tokenizer_json: str) -> bool:
+    """Whether the tokenizer lower-cases a text and then takes every run of letters and of marks by itself."""
     config = json.loads(tokenizer_json)
     prepare = (config.get("normalizer") or {}).get("normalizers", [])
     steps = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
     replaced = [step["pattern"] for step in prepare if step["type"] == "Replace"]
-    if ({step["type"] for step in prepare} != {"NFC", "Replace", "Lowercase"} or replaced != [{"Regex": r"\s+"}]
-            or [step["type"] for step in steps] != ["Split", "ByteLevel"]
-            or not steps[0]["pattern"].get("Regex", "").endswith(LETTERS_OR_MARKS)):
-        return None
-    return Tokenizer.from_str(json.dumps(config | {"normalizer": None, "pre_tokenizer": steps[1]}))
+    return ({step["type"] for step in prepare} == {"NFC", "Replace", "Lowercase"} and replaced == [{"Regex": r"\s+"}]
+            and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+            and steps[0]["pattern"].get("Regex", "").endswith(LETTERS_OR_MARKS))
 
 
 class WordIds(dict):
@@ -133,35 +126,54 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.part_tokenizer = part_tokenizer(tokenizer_json)
+        self.in_runs = takes_runs_apart(tokenizer_json)
         added = [re.escape(token.content.lower()) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.has_added = re.compile("|".join(added) or r"(?!)").search
-        self.parts: dict[str, bytes] = {}
+        self.has_added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE).search
+        self.parts = PartIds(self.tokenizer)
+        self.characters = 0
 
-    def learn(self, words: set[str]) -> None:
-        if len(self) + len(words) > REMEMBERED:
+    def of(self, words: list[str]) -> bytes:
+        """The ids of a text's words."""
+        if self.characters > REMEMBERED:
             self.clear()
-        if len(self.parts) > REMEMBERED:
             self.parts.clear()
-        new = {word for word in words if word not in self}
-        split = {}
-        if self.part_tokenizer:
-            for word in new:
-                if (found := PLAIN_WORD(word)) and not self.has_added(word.lower()):
-                    before, letters, after = found.groups()
-                    split[word] = before, letters.lower(), after
-        _remember(self, self.tokenizer, new.difference(split))
-        _remember(self.parts, self.part_tokenizer, set(chain.from_iterable(split.values())).difference(self.parts))
-        part = self.parts
-        for word, (before, letters, after) in split.items():
-            self[word] = part[before] + part[letters] + part[after]
-
-
-def _remember(ids: dict[str, bytes], tokenizer: Tokenizer, texts: set[str]) -> None:
-    new = list(texts)
-    if new:
-        for text, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids[text] = np.array(found.ids, dtype="<u4").tobytes()
+            self.characters = 0
+        found = list(map(self.get, words))
+        if None in found:
+            self.learn({word for word, ids in zip(words, found) if ids is None})
+            found = map(self.__getitem__, words)
+        return b"".join(found)
+
+    def learn(self, new: set[str]) -> None:
+        self.characters += sum(map(len, new))
+        part, whole = self.parts, []
+        for word in new:
+            if self.in_runs and (found := PLAIN_WORD(word)) and not self.has_added(word):
+                before, letters, after = found.groups()
+                self[word] = part[before] + part[letters.lower()] + part[after]
+            else:
+                whole.append(word)
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+
+class PartIds(dict):
+    """Token ids of runs of letters or marks, worked out once and remembered.
+
+    ASCII runs need none of the tokenizer's preparation, so they go straight to
+    its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def __missing__(self, text: str) -> bytes:
+        ids = ([token.id for token in self.tokenize(text)] if text.isascii()
+               else self.tokenizer.encode(text, add_special_tokens=False).ids)
+        found = self[text] = b"".join([self.id_bytes[i] for i in ids])
+        return found
 
 
 @functools.lru_cache(maxsize=2)
@@ -185,11 +197,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
                 part = batch.iloc[at:at + BLOCK]
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part["text"]]
-                ids.learn(set().union(*texts))
                 rows = []
-                for doc_id, words in zip(part["doc_id"], texts):
-                    tokens = b"".join(map(ids.__getitem__, words)) + end
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    tokens = ids.of((text or "").replace("\n", " ").split(" ")) + end
                     for piece, start in enumerate(range(0, len(tokens) // 4, capacity)):
                         own = tokens[4 * start:4 * (start + capacity)]
                         length = len(own) // 4
