@@ -201,9 +201,6 @@ def test_lattice_sums_all_cuts():
         return 1.0 if not text else sum(math.exp(p) * cuts(text[len(piece):]) for piece, p in lattice.log_p.items() if text.startswith(piece))
     for word in ("▁a", "▁ab", "▁abba", "▁babab"):
         assert math.isclose(math.exp(lattice.log_sum(word)), cuts(word))
-        counts = Counter()
-        lattice.add_expected(word, counts)
-        assert math.isclose(sum(len(p) * n for p, n in counts.items()), len(word))
     assert math.isclose(lattice.log_sum("a" * 5000), 5000 * math.log(.2))
 
 
