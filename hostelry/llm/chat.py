@@ -41,15 +41,18 @@ def final_messages(events: DataFrame) -> DataFrame:
 
     ``events`` needs conv_id, seq, message, kind, role and text; other columns
     are ignored.  ``position`` is the ``seq`` of the message's first event.
-    Null texts and roles are empty; deltas before any text start from nothing.
+    An event without a role leaves the message's role as it was, and an event
+    sent twice counts once.  Null texts and roles are empty; deltas before any
+    text start from nothing.
     """
     own = Window.partitionBy("conv_id", "message")
     latest = F.max(F.when(F.col("kind").isin(*ANEW), F.col("seq"))).over(own)
-    live = (events.select("conv_id", "message", "seq", "kind", F.coalesce("role", F.lit("")).alias("role"),
+    role = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).over(own)["role"]
+    live = (events.select("conv_id", "message", "seq", "kind", F.coalesce(role, F.lit("")).alias("role"),
                           F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("from", latest).withColumn("position", F.min("seq").over(own))
             .where("from is null or seq >= from"))
-    parts = F.sort_array(F.collect_list(F.struct("seq", "text")))
+    parts = F.sort_array(F.collect_set(F.struct("seq", "text")))
     return live.groupBy("conv_id", "message", "position").agg(
         F.min_by("role", "seq").alias("role"), F.array_join(F.transform(parts, lambda x: x.text), "").alias("text")
     ).select("conv_id", "position", "role", "text")

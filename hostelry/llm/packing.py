@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hostelry.llm.text import with_text_id
 from hostelry.session import materialize
 
 #: Characters of words whose ids a Python worker remembers before it starts afresh.
@@ -207,9 +208,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
                         nth[length] += 1
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "tokens", "task", "nth"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, f"doc_id {kind}, piece int, start long, length long, tokens binary, task int, nth long")
+    return with_text_id(docs, "doc_id", lambda rows: rows.select("doc_id", "text").mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, tokens binary, task int, nth long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostelry.operators.components import connected_components
+from hostelry.llm.text import with_text_id
 from hostelry.session import materialize
 
 SEED = 42
@@ -58,8 +59,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             fps = np.array([simhash(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": fps.view(np.int64)})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(hashed, f"doc_id {kind}, fp long")
+    return with_text_id(docs, "doc_id", lambda rows: rows.select("doc_id", "text").mapInPandas(
+        hashed, "doc_id string, fp long"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASCII_SPACE = " \t\n\x0b\f\r"
@@ -47,3 +47,12 @@ def settled(value: Column) -> Column:
     array functions inside one another, and their cost would multiply.
     """
     return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
+def with_text_id(rows: DataFrame, name: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(rows)`` with the id column ``name`` as text inside and in its own type again after it.
+
+    Pandas turns integers beside a null into floats, which cannot hold large ids.
+    """
+    kind = rows.schema[name].dataType
+    return step(rows.withColumn(name, F.col(name).cast("string"))).withColumn(name, F.col(name).cast(kind))

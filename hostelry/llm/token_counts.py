@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostelry.llm.pieces import SPACE_MARK, piece_scores
+from hostelry.llm.text import with_text_id
 
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a Python worker remembers before it starts afresh.
@@ -91,5 +92,5 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_chars": [len(t or "") for t in batch["text"]],
                                 "n_tokens": [counter.count_text(t) for t in batch["text"]]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(count, f"doc_id {kind}, n_chars long, n_tokens long")
+    return with_text_id(docs, "doc_id", lambda rows: rows.select("doc_id", "text").mapInPandas(
+        count, "doc_id string, n_chars long, n_tokens long"))

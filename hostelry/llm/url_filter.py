@@ -22,6 +22,8 @@ BACKOFF = 4.0
 #: Probability of any character before anything is known.
 FLOOR = 1 / 64
 
+#: Fewer addresses of a class than this are too few to calibrate on.
+FEW = 30
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Lower-cased host and path of a URL; both empty without ``://``."""
@@ -62,10 +64,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     fold = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
     addresses = materialize(judged.select("host", "path", "found.verdict", fold.alias("calibrates")).distinct()
                             .withColumn("run", F.explode(_runs(F.concat("host", "path")))), "address-runs")
+    known = addresses.where("verdict is not null").groupBy("verdict").agg(
+        F.count_distinct(F.when(F.col("calibrates"), F.struct("host", "path"))).alias("n")).collect()
+    few = min((row.n for row in known), default=0) < FEW
+    if few:  # all ruled addresses train, and the threshold is where both classes are equally likely
+        addresses = addresses.withColumn("calibrates", F.lit(False))
     ratios = materialize(_log_ratios(addresses), "run-ratios")
     scores = materialize(addresses.where("verdict is null or calibrates").join(ratios, "run")
                          .groupBy("host", "path", "verdict").agg(F.avg("ratio").alias("score")), "address-scores")
-    threshold = _threshold(scores)
+    threshold = _threshold(scores) if not few else 0.0 if len(known) == 2 else None
 
     open_scores = scores.where("verdict is null").select("host", "path", "score")
     by_model = F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK) if threshold is not None else F.lit(ALLOW)
