@@ -160,8 +160,8 @@ def booking_calendar(spark: SparkSession, root: str, start="2024-06-01", end="20
     return listings.booking_calendar(_t(spark, root), start, end)
 
 
-def booking_folios(spark: SparkSession, root: str) -> DataFrame:
-    return listings.booking_folios(_t(spark, root))
+def booking_folios(spark: SparkSession, root: str, booking_id=None) -> DataFrame:
+    return listings.booking_folios(_t(spark, root), booking_id)
 
 
 def bookings_by_ref(spark: SparkSession, root: str) -> DataFrame:
@@ -172,21 +172,21 @@ def search_guests(spark: SparkSession, root: str, search="ma", vip_only=False) -
     return listings.search_guests(_t(spark, root), search, vip_only)
 
 
-def guest_history(spark: SparkSession, root: str) -> DataFrame:
-    return listings.guest_history(_t(spark, root))
+def guest_history(spark: SparkSession, root: str, guest_id=None) -> DataFrame:
+    return listings.guest_history(_t(spark, root), guest_id=guest_id)
 
 
 def list_payments(spark: SparkSession, root: str, start=MONTH_START, end=EXPORT_END, method=None,
-                  type_=None) -> DataFrame:
-    return listings.list_payments(_t(spark, root), start, end, method, type_)
+                  type_=None, booking_id=None) -> DataFrame:
+    return listings.list_payments(_t(spark, root), start, end, method, type_, booking_id)
 
 
 def list_rooms(spark: SparkSession, root: str) -> DataFrame:
     return listings.list_rooms(_t(spark, root))
 
 
-def room_type_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return listings.room_type_catalog(_t(spark, root))
+def room_type_catalog(spark: SparkSession, root: str, slug=None) -> DataFrame:
+    return listings.room_type_catalog(_t(spark, root), slug=slug)
 
 
 def add_room_images(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -445,7 +445,7 @@ def no_show_risk(spark: SparkSession, root: str) -> DataFrame:
 # Snapshots, validation and exports ---------------------------------------------------
 
 def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return quality.load_snapshot(_t(spark, root), out_root or scratch_path(spark, "snapshot"))
+    return quality.load_snapshot(Tables(spark, root, declared=True), out_root or scratch_path(spark, "snapshot"))
 
 
 def validate_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -123,8 +123,12 @@ def booking_calendar(t: Tables, start, end) -> DataFrame:
                   "first_name", "last_name")
 
 
-def booking_folios(t: Tables) -> DataFrame:
-    """Each booking with its payments and charges, attached by booking id, in time order."""
+def booking_folios(t: Tables, booking_id=None) -> DataFrame:
+    """Each booking, or the one named, with its payments and charges in time order."""
+    if booking_id is not None:
+        own = F.col("booking_id") == booking_id
+        t = t.override(bookings=t.bookings.filter(F.col("id") == booking_id), payments=t.payments.filter(own),
+                       extra_charges=t.extra_charges.filter(own))
     pay = t.payments_once.groupBy("booking_id").agg(F.array_sort(F.collect_list(F.struct(
         "created_at", "id", "amount", "method", "type", "status"))).alias("_p"))
     chg = t.extra_charges.groupBy("booking_id").agg(F.array_sort(F.collect_list(F.struct(
@@ -160,8 +164,10 @@ def search_guests(t: Tables, search=None, vip_only=False) -> DataFrame:
                   "id", "first_name", "last_name", "email", "phone", "is_vip")
 
 
-def guest_history(t: Tables, n: int = 20) -> DataFrame:
-    """Each guest with their ``n`` latest stays; the cut is a per-guest top-k."""
+def guest_history(t: Tables, n: int = 20, guest_id=None) -> DataFrame:
+    """Each guest, or the one named, with their ``n`` latest stays; the cut is a per-guest top-k."""
+    if guest_id is not None:
+        t = t.override(guests=t.guests.filter(F.col("id") == guest_id), bookings=t.bookings.filter(F.col("guest_id") == guest_id))
     b = t.bookings.select("guest_id", "id", "booking_ref", "check_in_date", "check_out_date", "status",
                           "total_amount")
     w = Window.partitionBy("guest_id").orderBy(F.col("check_in_date").desc_nulls_last(), F.col("id"))
@@ -182,7 +188,9 @@ def guest_history(t: Tables, n: int = 20) -> DataFrame:
 
 # Payments ------------------------------------------------------------------
 
-def list_payments(t: Tables, start, end, method=None, type_=None) -> DataFrame:
+def list_payments(t: Tables, start, end, method=None, type_=None, booking_id=None) -> DataFrame:
+    if booking_id is not None:
+        t = t.override(payments=t.payments.filter(F.col("booking_id") == booking_id))
     return payment_register(t, start, end, method, type_).select(
         "position", "id", "payment_ref", "booking_ref", "first_name", "last_name", "amount", "method", "type",
         "status", "processed_by_name", "created_at")
@@ -227,12 +235,14 @@ def add_room_images(t: Tables) -> DataFrame:
     return room_images(t).select("seq", "room_type_id", "image_path", "caption", "is_primary", "sort_order")
 
 
-def room_type_catalog(t: Tables, active_only: bool = True) -> DataFrame:
+def room_type_catalog(t: Tables, active_only: bool = True, slug: str | None = None) -> DataFrame:
     imgs = room_images(t).groupBy("room_type_id").agg(F.array_sort(F.collect_list(F.struct(
         (~F.col("is_primary")).alias("_np"), F.col("seq"), F.col("image_path")))).alias("_i"))
     types = t.room_types
     if active_only:
         types = types.filter(F.col("is_active") == F.lit(True))
+    if slug is not None:
+        types = types.filter(F.col("slug") == slug)
     j = types.withColumnRenamed("id", "room_type_id").join(imgs, "room_type_id", "left")
     images = F.transform(F.coalesce("_i", F.array()), lambda x: x["image_path"])
     j = j.withColumn("images", images)

@@ -38,10 +38,11 @@ class Tables:
     share one scan node and Spark can reuse its exchanges.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", declared: bool = False):
         self.spark = prepare(spark)
         self.root = root
         self.fmt = fmt
+        self.declared = declared
         self._frames: dict[str, DataFrame] = {}
         self._steps: dict[str, DataFrame] = {}
 
@@ -49,13 +50,13 @@ class Tables:
         if table.startswith("_") or table not in TABLES:
             raise AttributeError(table)
         if table not in self._frames:
-            self._frames[table] = read_table(self.spark, self.root, table, self.fmt)
+            self._frames[table] = read_table(self.spark, self.root, table, self.fmt, self.declared)
         return self._frames[table]
 
     def override(self, **frames: DataFrame) -> "Tables":
         """A bundle that sees the given frames in place of stored tables."""
         other = Tables.__new__(Tables)
-        other.spark, other.root, other.fmt = self.spark, self.root, self.fmt
+        other.spark, other.root, other.fmt, other.declared = self.spark, self.root, self.fmt, self.declared
         other._frames, other._steps = {**self._frames, **frames}, {}
         return other
 
