@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.plans import (analytics, availability, billing, bookings, governance, intake, listings, operations, outlook,
-                            postings, reports, rollover, rooming)
+from hostelry.plans import (analytics, availability, billing, bookings, governance, history, intake, listings, operations,
+                            outlook, persons, postings, reports, rollover, rooming)
 from hostelry.session import scratch_path
 from hostelry.sources import quality
 from hostelry.sources.snapshot import Tables
@@ -51,6 +51,10 @@ def search_availability(spark: SparkSession, root: str) -> DataFrame:
     return availability.search_availability(_t(spark, root))
 
 
+def turned_away_demand(spark: SparkSession, root: str) -> DataFrame:
+    return availability.turned_away_demand(_t(spark, root))
+
+
 def quote_stays(spark: SparkSession, root: str) -> DataFrame:
     return availability.quote_stays(_t(spark, root))
 
@@ -243,6 +247,10 @@ def build_invoices(spark: SparkSession, root: str, out_root: str | None = None)
     return postings.build_invoices(_t(spark, root), _out(spark, "build-invoices", out_root))
 
 
+def debtor_ageing(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return billing.debtor_ageing(_t(spark, root), as_of)
+
+
 def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return billing.ledger_reconciliation(_t(spark, root))
 
@@ -281,6 +289,10 @@ def replay_booking_commands(spark: SparkSession, root: str, out_root: str | None
     return postings.replay_booking_commands(_t(spark, root), _out(spark, "replay-booking-commands", out_root))
 
 
+def booking_versions(spark: SparkSession, root: str) -> DataFrame:
+    return history.booking_versions(_t(spark, root))
+
+
 def next_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Apply the whole log to every exported table and write the next snapshot below ``out_root``."""
     return rollover.next_snapshot(_t(spark, root), _out(spark, "next-snapshot", out_root))
@@ -312,6 +324,10 @@ def append_guests(spark: SparkSession, root: str, out_root: str | None = None) -
     return postings.append_guests(_t(spark, root), _out(spark, "append-guests", out_root))
 
 
+def merge_guests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return persons.merge_guests(_t(spark, root), _out(spark, "merge-guests", out_root))
+
+
 def apply_guest_patches(spark: SparkSession, root: str) -> DataFrame:
     return intake.apply_guest_patches(_t(spark, root))
 
@@ -334,6 +350,10 @@ def replay_lost_found(spark: SparkSession, root: str, out_root: str | None = Non
     return postings.replay_lost_found(_t(spark, root), _out(spark, "replay-lost-found", out_root))
 
 
+def cleaning_plan(spark: SparkSession, root: str, from_day="2024-07-01") -> DataFrame:
+    return operations.cleaning_plan(_t(spark, root), from_day)
+
+
 def staff_open_work(spark: SparkSession, root: str) -> DataFrame:
     return operations.staff_open_work(_t(spark, root))
 

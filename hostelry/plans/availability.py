@@ -174,11 +174,12 @@ def _adults():
     return F.coalesce(B.integer("adults"), F.lit(1))
 
 
-def search_availability(t: Tables) -> DataFrame:
+def search_availability(t: Tables, *details: str) -> DataFrame:
     """Answer every valid stay search, one row per eligible room type.
 
     Eligible types are active with ``max_adults`` at least the party's adults
-    (default 1).  Sold-out types stay in the answer.
+    (default 1).  Sold-out types stay in the answer.  ``details`` adds
+    ``w_start`` or ``w_end``, the dates searched for.
     """
     req = valid_searches(t).select("seq", "nights", _adults().alias("adults"),
                                    F.col("check_in").alias("w_start"), F.col("check_out").alias("w_end"))
@@ -199,7 +200,7 @@ def search_availability(t: Tables) -> DataFrame:
         "seq", "room_type_id", F.row_number().over(w).cast("int").alias("position"),
         total.alias("total_rooms"), booked.alias("booked_rooms"), available.alias("available_rooms"),
         (available > 0).alias("is_available"), "nights", "price_per_night",
-        (F.col("price_per_night") * F.col("nights")).cast("decimal(20,2)").alias("stay_total"))
+        (F.col("price_per_night") * F.col("nights")).cast("decimal(20,2)").alias("stay_total"), *details)
 
 
 def quote(price, nights, tax_rate: str = DEFAULT_TAX_RATE):
@@ -245,6 +246,23 @@ def admit_requests(t: Tables) -> DataFrame:
                                "reject_reason")
 
 
+def turned_away_demand(t: Tables) -> DataFrame:
+    """Per room type and arrival date: searches and web requests, those that met a full house, and the nights and value lost."""
+    found = search_availability(t, "w_start").select(
+        "room_type_id", F.col("w_start").alias("arrival"), F.lit(1).alias("search"), (~F.col("is_available")).cast("int").alias("full"))
+    asked = admission(t).filter("reject_reason IS NULL OR reject_reason <> 'unknown_type'").select(
+        "room_type_id", F.col("check_in").alias("arrival"), F.lit(1).alias("request"),
+        F.when(F.col("reject_reason") == "sold_out", F.col("nights")).alias("lost"))
+    demand = found.unionByName(asked, allowMissingColumns=True).groupBy("room_type_id", "arrival").agg(
+        F.count("search").alias("searches"), F.coalesce(F.sum("full"), F.lit(0)).alias("searches_full"),
+        F.count("request").alias("requests"), F.count("lost").alias("refused"),
+        F.coalesce(F.sum("lost"), F.lit(0)).alias("refused_nights"))
+    prices = prices_on(t, asked.filter("lost IS NOT NULL").select(F.col("arrival").alias("day"))).select(
+        "room_type_id", F.col("day").alias("arrival"), "price_per_night")
+    value = F.coalesce(F.col("refused_nights") * F.col("price_per_night"), F.lit(0)).cast("decimal(20,2)")
+    return demand.join(prices, ["room_type_id", "arrival"], "left").select(*demand.columns, value.alias("refused_value"))
+
+
 # Reference SQL (DuckDB, over views named after the tables) ----------------------------
 
 SELLABLE_CAPACITY_SQL = """

@@ -132,12 +132,30 @@ def invoice_columns(extras: Column, room_cost: Column, tax: Column, total: Colum
             paid_.alias("paid"), F.when(paid_ >= total_, "paid").otherwise("partial").alias("status")]
 
 
-def build_invoices(t: Tables) -> DataFrame:
+def build_invoices(t: Tables, *details: str) -> DataFrame:
+    """One invoice per checked-out booking, with the booking's columns ``details`` at the end."""
     b = t.bookings.filter(F.col("status") == "checked_out").withColumnRenamed("id", "booking_id")
     j = b.join(charge_totals(t), "booking_id", "left")
     return j.select("booking_id", "guest_id", *invoice_columns(
         F.col("extras"), F.col("total_room_cost"), F.col("tax_amount"), F.col("total_amount"),
-        F.col("amount_paid").cast("decimal(10,2)")))
+        F.col("amount_paid").cast("decimal(10,2)")), *details)
+
+
+def debtor_ageing(t: Tables, as_of="2024-06-30") -> DataFrame:
+    """What each guest still owes after check-out, split by the days since.
+
+    An overpaid stay doesn't lower the debt of another.
+    """
+    debts = build_invoices(t, "check_out_date").withColumns({
+        "debt": F.col("total") - F.col("paid"), "age": F.datediff(F.lit(as_of).cast("date"), "check_out_date")}).filter("debt > 0")
+
+    def owed(name: str, holds: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.sum(F.when(holds, F.col("debt"))), F.lit(0)).cast("decimal(20,2)").alias(name)
+
+    age = F.col("age")
+    return debts.groupBy("guest_id").agg(
+        F.count(F.lit(1)).alias("invoices"), owed("owed"), owed("owed_to_30", age <= 30), owed("owed_31_to_60", age.between(31, 60)),
+        owed("owed_61_to_90", age.between(61, 90)), owed("owed_over_90", age > 90), F.min("check_out_date").alias("oldest_check_out"))
 
 
 def ledger_reconciliation(t: Tables) -> DataFrame:
@@ -172,6 +190,20 @@ FROM bookings b LEFT JOIN x ON x.booking_id = b.id
 WHERE b.status = 'checked_out'
 """
 
+DEBTOR_AGEING_SQL = """
+WITH x AS (SELECT booking_id, SUM(amount * COALESCE(quantity, 1)) AS extras FROM extra_charges GROUP BY 1),
+     d AS (SELECT b.guest_id, b.check_out_date, date_diff('day', b.check_out_date, DATE '2024-06-30') AS age,
+                  b.total_amount + COALESCE(x.extras, 0) - COALESCE(b.amount_paid, 0) AS debt
+           FROM bookings b LEFT JOIN x ON x.booking_id = b.id WHERE b.status = 'checked_out')
+SELECT guest_id, COUNT(*) AS invoices, CAST(SUM(debt) AS DECIMAL(20,2)) AS owed,
+       CAST(COALESCE(SUM(debt) FILTER (WHERE age <= 30), 0) AS DECIMAL(20,2)) AS owed_to_30,
+       CAST(COALESCE(SUM(debt) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS DECIMAL(20,2)) AS owed_31_to_60,
+       CAST(COALESCE(SUM(debt) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS DECIMAL(20,2)) AS owed_61_to_90,
+       CAST(COALESCE(SUM(debt) FILTER (WHERE age > 90), 0) AS DECIMAL(20,2)) AS owed_over_90,
+       MIN(check_out_date) AS oldest_check_out
+FROM d WHERE debt > 0 GROUP BY guest_id
+"""
+
 LEDGER_RECONCILIATION_SQL = """
 WITH l AS (SELECT booking_id, SUM(amount) AS s FROM (SELECT DISTINCT * FROM payments) GROUP BY 1),
      c AS (SELECT booking_id, SUM(amount * COALESCE(quantity, 1)) AS s FROM extra_charges GROUP BY 1),

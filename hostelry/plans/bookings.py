@@ -257,7 +257,7 @@ def replay_commands(t: Tables) -> DataFrame:
     ).drop("_fired", "_known", "_edit_ok")
 
 
-def _room_write() -> tuple[Column, Column]:
+def room_write() -> tuple[Column, Column]:
     """(is_write, value) of a command that sets the booking's room."""
     op = F.col("op")
     rid = B.long("room_id")
@@ -266,6 +266,19 @@ def _room_write() -> tuple[Column, Column]:
     return is_write, rid
 
 
+def vip_write() -> tuple[Column, Column]:
+    """(is_write, value) of a command that sets the booking's VIP flag."""
+    op = F.col("op")
+    return ((op == "set_vip") | ((op == "update_booking") & B.has_key("is_vip")),
+            F.when(op == "set_vip", F.lit(True)).otherwise(B.boolean("is_vip")))
+
+
+def changed_status() -> tuple[Column, Column]:
+    """(is_write, value) of an applied command that sets the booking's status."""
+    return (F.col("kind").isin("U", "C", "N", "I", "O"),
+            F.when(F.col("kind") == "U", B.text("status")).otherwise(_after(F.col("kind"))))
+
+
 def replay(t: Tables) -> dict[str, DataFrame]:
     """Replay booking commands in seq order against the conformed snapshot.
 
@@ -278,11 +291,9 @@ def replay(t: Tables) -> dict[str, DataFrame]:
     snap = t.settled_bookings
     op = F.col("op")
     app = cmds.filter("applied")
-    room_is_write, room_value = _room_write()
-    vip_is_write = (op == "set_vip") | ((op == "update_booking") & B.has_key("is_vip"))
-    vip_value = F.when(op == "set_vip", F.lit(True)).otherwise(B.boolean("is_vip"))
-    status_is_write = F.col("kind").isin("U", "C", "N", "I", "O")
-    status_value = F.when(F.col("kind") == "U", B.text("status")).otherwise(_after(F.col("kind")))
+    room_is_write, room_value = room_write()
+    vip_is_write, vip_value = vip_write()
+    status_is_write, status_value = changed_status()
     agg = app.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("applied"),
         F.max_by(F.struct(status_value.alias("v")), F.when(status_is_write, F.col("seq"))).alias("_status"),
