@@ -70,6 +70,31 @@ def test_shared_text_is_not_taken_for_a_template(spark):
     assert [found[20 + i] for i in range(9)] == [f"{passage}\nOwn {i}" for i in range(9)]
 
 
+@pytest.mark.parametrize("run", [1, 2, 3, 5, 8])
+def test_suffix_array_counts_pages_like_brute_force(run):
+    rng = random.Random(run)
+    pages = [[[rng.choice("abc") for _ in range(rng.choice([0, 1, 4, 30]))] for _ in range(2)] for _ in range(25)]
+    pages[3] = [["a"] * 40, []]
+    expected = {}
+    for number, streams in enumerate(pages):
+        for stream in streams:
+            for at in range(len(stream) - run + 1):
+                expected.setdefault(" ".join(stream[at:at + run]), set()).add(number)
+    runs, n = page_text.page_counts(pages, run)
+    assert len(runs) == len(set(runs)) and dict(zip(runs, n.tolist())) == {text: len(held) for text, held in expected.items()}
+    assert page_text.page_counts([[["a"], []]], run + 1)[0] == page_text.page_counts([], run)[0] == []
+
+
+def test_template_of_a_host_is_found_across_blocks(spark, monkeypatch):
+    """The pages are made up for this test; with blocks this small no block alone holds enough of them."""
+    monkeypatch.setattr(page_text, "SORTED", 1)
+    frame = "<div>Home of the one and only daily paper for you and yours</div>"
+    rows = [(i, f"http://h.org/{i}", f"{frame}<p>Report {i}</p>") for i in range(8)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Report {i}" for i in range(8)}
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_url_rules_and_model(spark):
     rng = random.Random(2)
     urls = [f"http://{h}.com/{p}/{rng.randrange(999)}" for h in ("news", "books", "maps") for p in ("read", "story") for _ in range(40)]
