@@ -10,9 +10,8 @@ twice.  A stop and restart resumes from the checkpoint.
   tumbling windows in update mode.
 * ``stream_booking_state``: the ordered booking replay applied per micro-batch
   to the bookings it names, from the state left by earlier batches.
-* ``stream_room_board``: every received room-affecting row is kept, and each
-  batch settles the board again from all rows received so far, so the arrival
-  order of rows does not change the result.
+* ``stream_room_board``: each micro-batch settles the bookings it names again and
+  replaces their room events, so rows may arrive in any order.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostelry.plans.bookings import BOOKING_OPS, replay
-from hostelry.plans.operations import room_status_board
+from hostelry.plans.operations import board_from_events, room_events
 from hostelry.session import prepare
 from hostelry.sources.snapshot import Tables
 
@@ -41,16 +40,13 @@ def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None)
     return reader.parquet(path)
 
 
-def _batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """All batch outputs under ``folder`` (optionally only batches before ``before``)."""
+def _batches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """All batch outputs under ``folder``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return None
-    df = spark.read.parquet(folder)
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    return df
+    return spark.read.parquet(folder)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -187,8 +183,18 @@ def _batch_count(spark: SparkSession, folder: str) -> int:
 
 # Room board -------------------------------------------------------------------------
 
+EVENT_SCHEMA = "room_id bigint, seq bigint, status string, fixed boolean"
+
+
 def stream_room_board(spark: SparkSession, root: str, log_path: str, state_dir: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
+    """The status of every room, kept up to date whatever the arrival order of the log's rows.
+
+    Whether a check-in or check-out reaches its room depends on the booking's
+    commands before it.  So each batch settles the bookings it names again, from
+    all their commands received so far, and their new events replace the old
+    ones.  Other bookings are left alone.
+    """
     prepare(spark)
     t = Tables(spark, root)
     schema = spark.read.parquet(log_path).schema
@@ -196,17 +202,41 @@ def stream_room_board(spark: SparkSession, root: str, log_path: str, state_dir:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/received/batch_id={batch_id}")
-        received = spark.read.parquet(f"{state_dir}/received").filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        board = room_status_board(t.override(request_log=received))
-        board.write.mode("overwrite").parquet(f"{state_dir}/board/batch_id={batch_id}")
+        received = spark.read.schema(f"{schema.toDDL()}, batch_id int").parquet(f"{state_dir}/received").filter(
+            F.col("batch_id") <= batch_id)
+        new = received.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        named = new.filter(F.col("op").isin(BOOKING_OPS)).select("entity_id").distinct()
+        history = received.filter(F.col("op").isin(BOOKING_OPS)).drop("batch_id").join(named, "entity_id", "left_semi").select(*new.columns)
+        bookings = t.settled_bookings.join(named.withColumnRenamed("entity_id", "id"), "id", "left_semi")
+
+        movable = replay(t.override(request_log=history, settled_bookings=bookings))["room_events"]
+        fixed = room_events(t.override(request_log=new), movable.limit(0))
+        kept = _events(spark, state_dir, batch_id - 1).join(history.select("seq").distinct(), "seq", "left_anti")
+        events = kept.select("room_id", "seq", "status", "fixed").unionByName(movable.withColumn("fixed", F.lit(False))).unionByName(
+            fixed.withColumn("fixed", F.lit(True)))
+        _deciding(events).write.mode("overwrite").parquet(f"{state_dir}/events/{batch_id}")
 
     _run(src.writeStream.foreachBatch(apply), checkpoint)
     return room_board_view(spark, t, state_dir)
 
 
+def _events(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """The events that the micro-batch ``batch_id`` left."""
+    if batch_id < 0:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{state_dir}/events/{batch_id}")
+
+
+def _deciding(events: DataFrame) -> DataFrame:
+    """Each room's last fixed event, and the later ones that a late command may still withdraw.
+
+    Nothing before a fixed event can decide the room's status again, so this
+    stays about as short as the list of rooms.
+    """
+    last = events.groupBy("room_id").agg(F.max(F.when(F.col("fixed"), F.col("seq"))).alias("_last"))
+    return events.distinct().join(last, "room_id").filter(F.col("seq") >= F.coalesce("_last", "seq")).drop("_last")
+
+
 def room_board_view(spark: SparkSession, t: Tables, state_dir: str) -> DataFrame:
-    boards = _batches(spark, f"{state_dir}/board")
-    if boards is None:
-        return t.rooms.select(F.col("id").alias("room_id"), "status", F.lit(None).cast("bigint").alias("last_seq"))
-    last = boards.agg(F.max("batch_id").alias("_b"))
-    return boards.join(last, boards["batch_id"] == last["_b"]).select("room_id", "status", "last_seq")
+    """One row per room with the status and seq of its last event, as of the last micro-batch."""
+    return board_from_events(t.rooms, _events(spark, state_dir, _batch_count(spark, f"{state_dir}/events") - 1))

@@ -1,6 +1,7 @@
 """Streams equal their batch twins, across micro-batches and a restart."""
 
 import os
+import random
 import tempfile
 import time
 
@@ -9,6 +10,7 @@ from test_postings import booking, command
 
 from hostelry.plans import reports
 from hostelry.plans.bookings import replay_booking_commands
+from hostelry.plans.operations import room_status_board
 from hostelry.sources.snapshot import Tables
 from hostelry.streaming import live
 
@@ -66,3 +68,31 @@ def test_booking_state_over_many_batches_and_a_restart(spark, tmp_path, monkeypa
     outcomes = spark.read.parquet(f"{tmp_path}/state/outcomes")
     assert sorted(r.seq for r in outcomes.filter("reject_reason = 'stale'").collect()) == [2, 4]
     assert outcomes.filter("reject_reason = 'unknown_booking'").count() == 1
+
+
+def test_room_board_follows_commands_in_any_order(spark, tmp_path):
+    """Made-up commands arrive shuffled, some twice, over several batches and a restart."""
+    rng = random.Random(8)
+    stays = [booking(i, room_id=i % 4 + 1, status=rng.choice(["confirmed", "checked_in"])) for i in range(1, 17)]
+    log = []
+    for seq in range(1, 81):
+        op, who = rng.choice(["check_in", "check_out", "cancel", "no_show", "update_booking", "room_status"]), rng.randint(1, 16)
+        more = {"check_in": {"room_id": who % 9 + 1}, "update_booking": {"status": rng.choice(["confirmed", "checked_in"])},
+                "room_status": {"status": "clean"}}.get(op, {})
+        if op != "room_status" or seq % 3 == 0:
+            log.append(command(seq, op, who, **more))
+    snapshot = {"bookings": stays, "rooms": [{"id": i, "status": "available"} for i in range(1, 13)], "extra_charges": [],
+                "housekeeping_tasks": [], "maintenance_requests": []}
+    for name, rows in snapshot.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/snapshot/{name}.parquet")
+    whole = room_status_board(Tables(spark, f"{tmp_path}/snapshot").override(request_log=frame(spark, "request_log", log)))
+    want = sorted(map(tuple, whole.collect()))
+    assert {status for _, status, _ in want} >= {"occupied", "dirty", "available"}
+
+    rng.shuffle(log)
+    parts = [log[:20], log[20:35] + log[:3], log[35:]]
+    for last in (2, 3):
+        for part in parts[:2] if last == 2 else parts[2:]:
+            frame(spark, "request_log", part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        got = live.stream_room_board(spark, f"{tmp_path}/snapshot", f"{tmp_path}/log", f"{tmp_path}/state", f"{tmp_path}/progress", 1)
+    assert sorted(map(tuple, got.collect())) == want
