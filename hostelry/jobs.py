@@ -503,3 +503,9 @@ def stream_room_board(spark: SparkSession, root: str) -> DataFrame:
     from hostelry.streaming import live
     base = scratch_path(spark, "room-stream")
     return live.stream_room_board(spark, root, f"{root}/request_log.parquet", f"{base}/state", f"{base}/checkpoint")
+
+
+def stream_availability(spark: SparkSession, root: str, start="2024-07-01", end="2024-09-28") -> DataFrame:
+    from hostelry.streaming import live
+    base = scratch_path(spark, "availability-stream")
+    return live.stream_availability(spark, root, f"{root}/request_log.parquet", f"{base}/state", f"{base}/checkpoint", start, end)

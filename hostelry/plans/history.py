@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostelry.functions import body as B
+from hostelry.plans.availability import stay_requests
 from hostelry.plans.bookings import changed_status, guest_cancellations, replay_commands, room_write, vip_write
+from hostelry.plans.intake import desk_intake
 from hostelry.sources.snapshot import Tables
 
 #: Columns whose change starts a new version.
@@ -51,3 +53,20 @@ def booking_versions(t: Tables) -> DataFrame:
         F.col("seq").isNull() | ~F.col("state").eqNullSafe(F.col("_before")))
     return begun.select("booking_id", (F.row_number().over(in_order) - 1).cast("int").alias("version"), F.col("seq").alias("from_seq"),
                         F.lead("seq").over(in_order).alias("to_seq"), F.col("ts").alias("changed_at"), "state.*")
+
+
+#: What decides which room a booking takes on which night.
+STAY = ["id", "status", "room_type_id", "room_id", "check_in_date", "check_out_date"]
+
+
+def last_stays(t: Tables) -> DataFrame:
+    """The last version of every booking, in the columns of ``STAY``."""
+    return booking_versions(t).filter("to_seq IS NULL").withColumnRenamed("booking_id", "id").select(*STAY)
+
+
+def desk_stays(t: Tables) -> DataFrame:
+    """Accepted desk bookings that name a room, in the columns of ``STAY``; the id is the request's negative ``seq``."""
+    accepted = desk_intake(t).filter("accepted AND room_id IS NOT NULL").select("seq", "room_type_id", "room_id")
+    dates = stay_requests(t).filter("op = 'desk_booking'").select(
+        "seq", F.col("check_in").alias("check_in_date"), F.col("check_out").alias("check_out_date"))
+    return accepted.join(dates, "seq").withColumns({"id": -F.col("seq"), "status": F.lit("confirmed")}).select(*STAY)

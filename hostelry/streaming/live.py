@@ -12,6 +12,7 @@ twice.  A stop and restart resumes from the checkpoint.
   to the bookings it names, from the state left by earlier batches.
 * ``stream_room_board``: each micro-batch settles the bookings it names again and
   replaces their room events, so rows may arrive in any order.
+* ``stream_availability``: free rooms per type and night, from the same two steps.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostelry.plans.analytics import availability_calendar
 from hostelry.plans.bookings import BOOKING_OPS, replay
+from hostelry.plans.history import STAY, desk_stays, last_stays, with_guest_cancels
 from hostelry.plans.operations import board_from_events, room_events
 from hostelry.session import prepare
 from hostelry.sources.snapshot import Tables
@@ -201,25 +204,34 @@ def stream_room_board(spark: SparkSession, root: str, log_path: str, state_dir:
     src = _stream(spark, log_path, schema, files_per_batch).filter(F.col("op").isin([*ROOM_OPS, *BOOKING_OPS]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/received/batch_id={batch_id}")
-        received = spark.read.schema(f"{schema.toDDL()}, batch_id int").parquet(f"{state_dir}/received").filter(
-            F.col("batch_id") <= batch_id)
-        new = received.filter(F.col("batch_id") == batch_id).drop("batch_id")
-        named = new.filter(F.col("op").isin(BOOKING_OPS)).select("entity_id").distinct()
-        history = received.filter(F.col("op").isin(BOOKING_OPS)).drop("batch_id").join(named, "entity_id", "left_semi").select(*new.columns)
-        bookings = t.settled_bookings.join(named.withColumnRenamed("entity_id", "id"), "id", "left_semi")
-
-        movable = replay(t.override(request_log=history, settled_bookings=bookings))["room_events"]
-        fixed = room_events(t.override(request_log=new), movable.limit(0))
-        kept = _events(spark, state_dir, batch_id - 1).join(history.select("seq").distinct(), "seq", "left_anti")
-        events = kept.select("room_id", "seq", "status", "fixed").unionByName(movable.withColumn("fixed", F.lit(False))).unionByName(
-            fixed.withColumn("fixed", F.lit(True)))
-        _deciding(events).write.mode("overwrite").parquet(f"{state_dir}/events/{batch_id}")
+        _advance_board(spark, t, state_dir, batch, batch_id)
 
     _run(src.writeStream.foreachBatch(apply), checkpoint)
     return room_board_view(spark, t, state_dir)
 
 
+def _receive(spark: SparkSession, t: Tables, folder: str, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Tables]:
+    """Store a micro-batch; gives its rows, and the tables with the bookings it names and all their commands so far."""
+    batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    received = spark.read.schema(f"{batch.schema.toDDL()}, batch_id int").parquet(folder).filter(F.col("batch_id") <= batch_id)
+    new = received.filter(F.col("batch_id") == batch_id).drop("batch_id")
+    named = new.filter(F.col("op").isin(BOOKING_OPS)).select("entity_id").distinct()
+    history = received.filter(F.col("op").isin(BOOKING_OPS)).join(named, "entity_id", "left_semi").select(*new.columns)
+    bookings = t.settled_bookings.join(named.withColumnRenamed("entity_id", "id"), "id", "left_semi")
+    return new, t.override(request_log=history, settled_bookings=bookings)
+
+
+def _advance_board(spark: SparkSession, t: Tables, state_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Write the room events that decide the board after the micro-batch."""
+    new, named = _receive(spark, t, f"{state_dir}/received", batch, batch_id)
+    movable = replay(named)["room_events"]
+    fixed = room_events(t.override(request_log=new), movable.limit(0))
+    kept = _events(spark, state_dir, batch_id - 1).join(named.request_log.select("seq").distinct(), "seq", "left_anti")
+    events = kept.select("room_id", "seq", "status", "fixed").unionByName(movable.withColumn("fixed", F.lit(False))).unionByName(
+        fixed.withColumn("fixed", F.lit(True)))
+    _deciding(events).write.mode("overwrite").parquet(f"{state_dir}/events/{batch_id}")
+
+
 def _events(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
     """The events that the micro-batch ``batch_id`` left."""
     if batch_id < 0:
@@ -240,3 +252,41 @@ def _deciding(events: DataFrame) -> DataFrame:
 def room_board_view(spark: SparkSession, t: Tables, state_dir: str) -> DataFrame:
     """One row per room with the status and seq of its last event, as of the last micro-batch."""
     return board_from_events(t.rooms, _events(spark, state_dir, _batch_count(spark, f"{state_dir}/events") - 1))
+
+
+# Availability -----------------------------------------------------------------------
+
+def stream_availability(spark: SparkSession, root: str, log_path: str, state_dir: str, checkpoint: str, start, end,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Free rooms per type and night from ``start`` to ``end``, kept current while the log is read.
+
+    Each micro-batch settles the bookings it names and the rooms it touches,
+    then counts the nights of the calendar again.  Only bookings that meet the
+    calendar are read for that.
+    """
+    prepare(spark)
+    t = Tables(spark, root)
+    ops = [*ROOM_OPS, *BOOKING_OPS]
+    src = _stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch).filter(
+        F.col("op").isin([*ops, "guest_cancel"]))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _advance_board(spark, t, f"{state_dir}/rooms", batch.filter(F.col("op").isin(ops)), batch_id)
+        commands = with_guest_cancels(t.override(request_log=batch)).request_log.filter(F.col("op").isin(BOOKING_OPS))
+        _, named = _receive(spark, t, f"{state_dir}/commands", commands, batch_id)
+        changed = last_stays(named).unionByName(desk_stays(t.override(request_log=batch)))
+        if batch_id:
+            before = spark.read.schema(changed.schema).parquet(f"{state_dir}/stays/{batch_id - 1}")
+            changed = changed.unionByName(before.join(changed.select("id"), "id", "left_anti"))
+        changed.write.mode("overwrite").parquet(f"{state_dir}/stays/{batch_id}")
+
+        changed = spark.read.schema(changed.schema).parquet(f"{state_dir}/stays/{batch_id}")
+        stays = t.bookings.select(*STAY).join(changed.select("id"), "id", "left_anti").unionByName(changed)
+        board = room_board_view(spark, t, f"{state_dir}/rooms").withColumnRenamed("room_id", "id").select("id", "status")
+        rooms = t.rooms.drop("status").join(board, "id")
+        availability_calendar(t.override(bookings=stays, rooms=rooms), start, end).write.mode("overwrite").parquet(
+            f"{state_dir}/calendar/{batch_id}")
+
+    _run(src.writeStream.foreachBatch(apply), checkpoint)
+    done = _batch_count(spark, f"{state_dir}/calendar")
+    return spark.read.parquet(f"{state_dir}/calendar/{done - 1}") if done else availability_calendar(t, start, end)

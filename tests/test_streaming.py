@@ -1,9 +1,11 @@
 """Streams equal their batch twins, across micro-batches and a restart."""
 
+import datetime as dt
 import os
 import random
 import tempfile
 import time
+from decimal import Decimal
 
 from helpers import frame
 from test_postings import booking, command
@@ -96,3 +98,26 @@ def test_room_board_follows_commands_in_any_order(spark, tmp_path):
             frame(spark, "request_log", part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
         got = live.stream_room_board(spark, f"{tmp_path}/snapshot", f"{tmp_path}/log", f"{tmp_path}/state", f"{tmp_path}/progress", 1)
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_free_rooms_follow_the_log(spark, tmp_path):
+    """Made-up commands in two batches with a restart between; each night's count is worked out by hand."""
+    night = dt.date(2024, 7, 1)
+    snapshot = {"bookings": [booking(1, room_id=1), booking(2, room_id=2), booking(3, room_id=None)], "extra_charges": [],
+                "rooms": [{"id": i, "room_type_id": 1, "status": "available", "is_active": True} for i in range(1, 6)],
+                "guests": [{"id": 7, "email": "g@x.org"}], "room_types": [{"id": 1, "base_price": Decimal(10)}],
+                "housekeeping_tasks": [], "maintenance_requests": []}
+    for name, rows in snapshot.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/snapshot/{name}.parquet")
+    desk = {"first_name": "A", "last_name": "B", "room_type_id": 1, "check_in_date": "2024-07-02", "check_out_date": "2024-07-03"}
+    parts = [[command(1, "guest_cancel", None, booking_ref="BK-20240601-00001", email="g@x.org"),
+              command(2, "room_status", 5, status="out_of_order"), command(3, "desk_booking", None, room_id=4, **desk)],
+             [command(3, "desk_booking", None, room_id=4, **desk), command(4, "check_in", 3, room_id=3),
+              command(5, "update_booking", 2, check_out_date="2024-07-04"), command(6, "desk_booking", None, **desk)]]
+    want = [[(night, 4, 1, 3), (night + dt.timedelta(1), 4, 1, 3), (night + dt.timedelta(2), 4, 0, 4)],
+            [(night, 4, 2, 2), (night + dt.timedelta(1), 4, 2, 2), (night + dt.timedelta(2), 4, 1, 3)]]
+    for part, expected in zip(parts, want):
+        frame(spark, "request_log", part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        got = live.stream_availability(spark, f"{tmp_path}/snapshot", f"{tmp_path}/log", f"{tmp_path}/state",
+                                       f"{tmp_path}/progress", "2024-07-01", "2024-07-03")
+        assert sorted(tuple(r)[1:] for r in got.collect()) == expected
