@@ -3,7 +3,7 @@
 Each table is its stored rows with the changes of the log's commands put in,
 less deleted rows, plus the rows that commands create.  Both parts come from
 the same steps as the single jobs, and the steps that several tables need
-(booking replay, intake, guest resolution) run once.
+(parsing the log, booking replay, intake, guest resolution) run once.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from hostelry.plans import billing, bookings, governance, intake, operations, postings
 from hostelry.plans.postings import Output, new_id
+from hostelry.session import materialize
+from hostelry.sources.request_log import parsed
 from hostelry.sources.schemas import EXPORTED
 from hostelry.sources.snapshot import Tables, typed
 
@@ -25,12 +27,15 @@ def next_snapshot(t: Tables, out: Output) -> DataFrame:
     Besides the eleven tables, ``out`` gets the invoices of check-outs, audit
     rows, and the commands that were refused with their reasons.
     """
+    t = t.override(request_log=parsed(t.request_log))
     replayed = bookings.replay(t)
+    replayed["invoices"] = materialize(replayed["invoices"], "replayed-invoices")
+    events = operations.room_events(t, bookings.stay_events(replayed["outcomes"], replayed["invoices"]))
     kept = {
         "room_types": t.room_types,
         "pricing_rules": t.pricing_rules.join(governance.delete_pricing_rules(t).select("id"), "id", "left_semi"),
         "staff": with_changes(t.staff, governance.update_roster(t).select(F.col("staff_id").alias("id"), "last_login")),
-        "rooms": with_changes(t.rooms, operations.room_status_board(t).select(F.col("room_id").alias("id"), "status")),
+        "rooms": with_changes(t.rooms, operations.board_from_events(t.rooms, events).select(F.col("room_id").alias("id"), "status")),
         "guests": with_changes(t.guests, intake.guest_changes(t).withColumnRenamed("guest_id", "id")),
         "bookings": _cancelled_by_guests(t, bookings.next_snapshot(t, replayed["bookings"])),
         "payments": t.payments_once,

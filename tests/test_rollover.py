@@ -9,6 +9,7 @@ from helpers import bundle
 from test_postings import TS, booking, command
 
 from hostelry.plans import postings, rollover
+from hostelry.sources.request_log import commands, parsed
 from hostelry.sources.schemas import EXPORTED, struct_type
 
 GUEST = {"first_name": "Ada", "last_name": "Berg", "uuid": "u"}
@@ -107,3 +108,13 @@ def test_invoices_audit_rows_and_rejects(spark, snapshot, tmp_path):
     assert [(r.seq, r.op, r.reject_reason) for r in read("rejects")] == [
         (14, "guest_create", "missing_name"), (18, "ticket_create", "missing_fields"), (19, "ticket_create", "unknown_room"),
         (22, "item_log", "missing_fields"), (27, "check_in", "bad_body")]
+
+
+def test_log_is_parsed_once_for_many_kinds_of_commands(spark):
+    rows = [(1, "cancel", '{"a": 1}'), (1, "cancel", '{"a": 1}'), (2, "cancel", "no JSON"), (3, "payment", '{"amount": null}')]
+    log = spark.createDataFrame(rows, "seq long, op string, body string")
+    once = parsed(log)
+    for ops in ("cancel", ["payment", "cancel"], None):
+        assert sorted(map(str, commands(once, ops).collect())) == sorted(map(str, commands(log, ops).collect()))
+    plan = commands(once, "cancel")._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan and "Exchange" not in plan
