@@ -70,6 +70,18 @@ def test_shared_text_is_not_taken_for_a_template(spark):
     assert [found[20 + i] for i in range(9)] == [f"{passage}\nOwn {i}" for i in range(9)]
 
 
+def test_articles_lose_what_their_host_repeats_in_and_around_them(spark):
+    """The pages are made up for this test."""
+    frame = "Write to the one and only daily paper for you and yours"
+    passage = "as the mayor said on the steps of the old town hall last night"
+    headline = "Old bridge over the river closes for good after one more winter"
+    html = {i: f"<div>{frame}</div><article><p>Report {i} {passage}</p><p>{frame}</p></article><aside>{headline}</aside>" for i in range(8)}
+    html[8] = f"<article><h1>{headline}</h1><p>It does</p></article><aside>{headline}</aside><div>{frame}</div>"
+    rows = [(i, f"http://h.org/{i}", h) for i, h in html.items()] + [(9, "http://other.org/", html[0])]
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Report {i} {passage}" for i in range(8)}, 8: f"{headline}\nIt does", 9: f"Report 0 {passage}\n{frame}"}
+
+
 @pytest.mark.parametrize("run", [1, 2, 3, 5, 8])
 def test_suffix_array_counts_pages_like_brute_force(run):
     rng = random.Random(run)
