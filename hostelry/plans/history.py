@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostelry.functions import body as B
 from hostelry.plans.availability import stay_requests
-from hostelry.plans.bookings import changed_status, guest_cancellations, replay_commands, room_write, vip_write
+from hostelry.plans.bookings import changed_status, guest_requests, replay_commands, room_write, vip_write
 from hostelry.plans.intake import desk_intake
 from hostelry.sources.snapshot import Tables
 
@@ -18,12 +18,21 @@ VERSIONED = ["status", "room_type_id", "room_id", "check_in_date", "check_out_da
 def with_guest_cancels(t: Tables) -> Tables:
     """The tables, with each guest's own cancellation that names the right address as a staff cancellation."""
     log = t.request_log
-    matched = guest_cancellations(t).filter("accepted OR reject_reason = 'bad_status'").select("seq", "booking_id")
+    matched = guest_requests(t).filter("b IS NOT NULL AND booking_id IS NOT NULL AND email_ok").select("seq", "booking_id")
     asked = log.filter("op = 'guest_cancel'").join(matched, "seq").withColumns(
         {"entity_id": F.col("booking_id"), "op": F.lit("cancel")}).select(*log.columns)
     return t.override(request_log=log.filter("op <> 'guest_cancel'").unionByName(asked))
 
 
+def _writes() -> dict[str, tuple[Column, Column]]:
+    """Per column of a booking: (is_write, value) of an applied command."""
+    op = F.col("op")
+    edited = (op == "update_booking")
+    return {"status": changed_status(), "room_id": room_write(), "is_vip": vip_write(),
+            "room_type_id": (op == "upgrade", B.long("room_type_id")),
+            **{c: (edited & B.has_key(c), B.date(c)) for c in ("check_in_date", "check_out_date")}}
+
+
 def booking_versions(t: Tables) -> DataFrame:
     """One row per booking and version; version 0 is the stored booking.
 
@@ -31,11 +40,7 @@ def booking_versions(t: Tables) -> DataFrame:
     booking in ``seq`` order carries the last writes and running sums forward,
     and the rows that differ from the one before are the versions.
     """
-    op = F.col("op")
-    edited = (op == "update_booking")
-    writes = {"status": changed_status(), "room_id": room_write(), "is_vip": vip_write(),
-              "room_type_id": (op == "upgrade", B.long("room_type_id")),
-              **{c: (edited & B.has_key(c), B.date(c)) for c in ("check_in_date", "check_out_date")}}
+    writes = _writes()
     stored = t.settled_bookings.select(
         F.col("id").alias("booking_id"), F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts"),
         *[F.struct(F.col(c).alias("v")).alias(c) for c in writes], "total_amount", "amount_paid")
@@ -60,8 +65,17 @@ STAY = ["id", "status", "room_type_id", "room_id", "check_in_date", "check_out_d
 
 
 def last_stays(t: Tables) -> DataFrame:
-    """The last version of every booking, in the columns of ``STAY``."""
-    return booking_versions(t).filter("to_seq IS NULL").withColumnRenamed("booking_id", "id").select(*STAY)
+    """The last version of every booking, in the columns of ``STAY``.
+
+    Only the last write of each column counts, so no version before it is
+    built.  Guests' own cancellations count if the log went through
+    ``with_guest_cancels``.
+    """
+    writes = {c: write for c, write in _writes().items() if c in STAY}
+    last = t.once(replay_commands).filter("applied").groupBy(F.col("booking_id").alias("id")).agg(
+        *[F.max_by(F.struct(value.alias("v")), F.when(wrote, F.col("seq"))).alias(f"_{c}") for c, (wrote, value) in writes.items()])
+    return t.settled_bookings.select(*STAY).join(last, "id", "left").select(
+        *[F.when(F.col(f"_{c}").isNull(), F.col(c)).otherwise(F.col(f"_{c}.v")).alias(c) if c in writes else c for c in STAY])
 
 
 def desk_stays(t: Tables) -> DataFrame:

@@ -24,7 +24,8 @@ from hostelry.plans.analytics import availability_calendar
 from hostelry.plans.bookings import BOOKING_OPS, replay
 from hostelry.plans.history import STAY, desk_stays, last_stays, with_guest_cancels
 from hostelry.plans.operations import board_from_events, room_events
-from hostelry.session import prepare
+from hostelry.session import materialize, prepare
+from hostelry.sources.request_log import parse_body
 from hostelry.sources.snapshot import Tables
 
 ROOM_OPS = ["room_status", "housekeeping_room_status", "desk_booking", "task_status", "ticket_create",
@@ -204,32 +205,48 @@ def stream_room_board(spark: SparkSession, root: str, log_path: str, state_dir:
     src = _stream(spark, log_path, schema, files_per_batch).filter(F.col("op").isin([*ROOM_OPS, *BOOKING_OPS]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _advance_board(spark, t, state_dir, batch, batch_id)
+        _advance_board(spark, t, state_dir, _receive(spark, f"{state_dir}/received", batch, batch_id), batch_id)
 
     _run(src.writeStream.foreachBatch(apply), checkpoint)
     return room_board_view(spark, t, state_dir)
 
 
-def _receive(spark: SparkSession, t: Tables, folder: str, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Tables]:
-    """Store a micro-batch; gives its rows, and the tables with the bookings it names and all their commands so far."""
-    batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    received = spark.read.schema(f"{batch.schema.toDDL()}, batch_id int").parquet(folder).filter(F.col("batch_id") <= batch_id)
-    new = received.filter(F.col("batch_id") == batch_id).drop("batch_id")
-    named = new.filter(F.col("op").isin(BOOKING_OPS)).select("entity_id").distinct()
-    history = received.filter(F.col("op").isin(BOOKING_OPS)).join(named, "entity_id", "left_semi").select(*new.columns)
-    bookings = t.settled_bookings.join(named.withColumnRenamed("entity_id", "id"), "id", "left_semi")
-    return new, t.override(request_log=history, settled_bookings=bookings)
+def _receive(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Store the rows of a micro-batch that no earlier one had; gives all rows so far, with their ``batch_id``.
 
-
-def _advance_board(spark: SparkSession, t: Tables, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Write the room events that decide the board after the micro-batch."""
-    new, named = _receive(spark, t, f"{state_dir}/received", batch, batch_id)
+    Bodies are parsed here, once, and rows of one op lie together, so each
+    later step reads little more than its own.  Signatures are left out: they
+    are the longest texts of the log and decide nothing about rooms.
+    """
+    rows = parse_body(batch.distinct()).drop("body").withColumn("b", F.map_filter("b", lambda key, _: key != "signature_data"))
+    schema = f"{rows.schema.toDDL()}, batch_id int"
+    if batch_id:
+        earlier = spark.read.schema(schema).parquet(folder).filter(F.col("batch_id") < batch_id)
+        rows = rows.join(earlier.select("seq"), "seq", "left_anti")
+    rows.sortWithinPartitions("op").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    return spark.read.schema(schema).parquet(folder).filter(F.col("batch_id") <= batch_id)
+
+
+def _with_history(t: Tables, commands: DataFrame, ids: DataFrame) -> Tables:
+    """The tables with only the bookings whose ``entity_id`` is among ``ids``, and all their commands."""
+    return t.override(request_log=commands.join(ids, "entity_id", "left_semi"),
+                      settled_bookings=t.settled_bookings.join(ids.withColumnRenamed("entity_id", "id"), "id", "left_semi"))
+
+
+def _advance_board(spark: SparkSession, t: Tables, state_dir: str, received: DataFrame, batch_id: int) -> Tables:
+    """Write the room events that decide the board after the micro-batch; gives the bookings it names with their commands."""
+    new = received.filter(F.col("batch_id") == batch_id)
+    is_booking = F.col("op").isin(BOOKING_OPS)
+    named = _with_history(t, received.filter(is_booking), new.filter(is_booking).select("entity_id").distinct())
     movable = replay(named)["room_events"]
     fixed = room_events(t.override(request_log=new), movable.limit(0))
-    kept = _events(spark, state_dir, batch_id - 1).join(named.request_log.select("seq").distinct(), "seq", "left_anti")
+    kept = _events(spark, state_dir, batch_id - 1)
+    if batch_id:
+        kept = kept.join(named.request_log.select("seq"), "seq", "left_anti")
     events = kept.select("room_id", "seq", "status", "fixed").unionByName(movable.withColumn("fixed", F.lit(False))).unionByName(
         fixed.withColumn("fixed", F.lit(True)))
-    _deciding(events).write.mode("overwrite").parquet(f"{state_dir}/events/{batch_id}")
+    _deciding(materialize(events, "room-events")).write.mode("overwrite").parquet(f"{state_dir}/events/{batch_id}")
+    return named
 
 
 def _events(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
@@ -256,6 +273,25 @@ def room_board_view(spark: SparkSession, t: Tables, state_dir: str) -> DataFrame
 
 # Availability -----------------------------------------------------------------------
 
+def _changed_stays(spark: SparkSession, t: Tables, state_dir: str, received: DataFrame, named: Tables, batch_id: int) -> DataFrame:
+    """The stays that the micro-batch changes or adds, as it leaves them.
+
+    ``named`` has the bookings that staff commands of the batch name, as the
+    board settled them.  A guest's own cancellation counts for the stay but not
+    for the board, so only bookings with one are settled again.
+    """
+    new = received.filter(F.col("batch_id") == batch_id)
+    asked = with_guest_cancels(t.override(request_log=new.filter("op = 'guest_cancel'"))).request_log
+    asked.drop("batch_id").write.mode("overwrite").parquet(f"{state_dir}/guest_cancels/batch_id={batch_id}")
+    cancels = spark.read.schema(received.schema).parquet(f"{state_dir}/guest_cancels").filter(F.col("batch_id") <= batch_id)
+    touched = named.request_log.select("entity_id").unionByName(cancels.filter(F.col("batch_id") == batch_id).select("entity_id"))
+    again = materialize(cancels.select("entity_id").distinct().join(touched, "entity_id", "left_semi"), "guest-cancelled")
+    commands = received.filter(F.col("op").isin(BOOKING_OPS)).unionByName(cancels)
+    return (last_stays(named).join(again.withColumnRenamed("entity_id", "id"), "id", "left_anti")
+            .unionByName(last_stays(_with_history(t, commands, again)))
+            .unionByName(desk_stays(t.override(request_log=new))))
+
+
 def stream_availability(spark: SparkSession, root: str, log_path: str, state_dir: str, checkpoint: str, start, end,
                         files_per_batch: int | None = None) -> DataFrame:
     """Free rooms per type and night from ``start`` to ``end``, kept current while the log is read.
@@ -266,15 +302,13 @@ def stream_availability(spark: SparkSession, root: str, log_path: str, state_dir
     """
     prepare(spark)
     t = Tables(spark, root)
-    ops = [*ROOM_OPS, *BOOKING_OPS]
     src = _stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch).filter(
-        F.col("op").isin([*ops, "guest_cancel"]))
+        F.col("op").isin([*ROOM_OPS, *BOOKING_OPS, "guest_cancel"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _advance_board(spark, t, f"{state_dir}/rooms", batch.filter(F.col("op").isin(ops)), batch_id)
-        commands = with_guest_cancels(t.override(request_log=batch)).request_log.filter(F.col("op").isin(BOOKING_OPS))
-        _, named = _receive(spark, t, f"{state_dir}/commands", commands, batch_id)
-        changed = last_stays(named).unionByName(desk_stays(t.override(request_log=batch)))
+        received = _receive(spark, f"{state_dir}/received", batch, batch_id)
+        named = _advance_board(spark, t, f"{state_dir}/rooms", received, batch_id)
+        changed = _changed_stays(spark, t, state_dir, received, named, batch_id)
         if batch_id:
             before = spark.read.schema(changed.schema).parquet(f"{state_dir}/stays/{batch_id - 1}")
             changed = changed.unionByName(before.join(changed.select("id"), "id", "left_anti"))

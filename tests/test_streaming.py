@@ -8,10 +8,14 @@ import time
 from decimal import Decimal
 
 from helpers import frame
+from pyspark.sql import functions as F
 from test_postings import booking, command
 
+from hostelry import session
 from hostelry.plans import reports
+from hostelry.plans.analytics import availability_calendar
 from hostelry.plans.bookings import replay_booking_commands
+from hostelry.plans.history import booking_versions
 from hostelry.plans.operations import room_status_board
 from hostelry.sources.snapshot import Tables
 from hostelry.streaming import live
@@ -121,3 +125,39 @@ def test_free_rooms_follow_the_log(spark, tmp_path):
         got = live.stream_availability(spark, f"{tmp_path}/snapshot", f"{tmp_path}/log", f"{tmp_path}/state",
                                        f"{tmp_path}/progress", "2024-07-01", "2024-07-03")
         assert sorted(tuple(r)[1:] for r in got.collect()) == expected
+
+
+def test_free_rooms_equal_the_batch_count_and_settle_each_command_once(spark, tmp_path, monkeypatch):
+    """Made-up commands in order over two batches, some resent, with guests' own cancellations in the second."""
+    rng = random.Random(5)
+    stays = [booking(i, room_id=i % 12 + 1, status=rng.choice(["confirmed", "checked_in"])) for i in range(1, 25)]
+    more = {"check_in": lambda who: {"room_id": who % 9 + 1, "signature_data": "drawn"}, "upgrade": lambda who: {"room_type_id": 2},
+            "update_booking": lambda who: rng.choice([{"status": "confirmed"}, {"room_id": None}, {"check_out_date": "2024-07-05"}]),
+            "payment": lambda who: {"amount": 5, "method": "cash"}, "room_status": lambda who: {"status": "out_of_order"},
+            "guest_cancel": lambda who: {"booking_ref": stays[who - 1]["booking_ref"], "email": rng.choice(["g@x.org", "other"])}}
+    log = []
+    for seq in range(1, 91):
+        op, who = rng.choice(["check_out", "cancel", "no_show", *more]), rng.randint(1, 24)
+        if (op != "guest_cancel" or seq > 30) and (op != "room_status" or who < 4):
+            log.append(command(seq, op, None if op == "guest_cancel" else who, **more.get(op, lambda who: {})(who)))
+    snapshot = {"bookings": stays, "extra_charges": [], "guests": [{"id": 7, "email": "g@x.org"}],
+                "rooms": [{"id": i, "room_type_id": i % 2 + 1, "status": "available", "is_active": True} for i in range(1, 13)],
+                "room_types": [{"id": i, "base_price": Decimal(10)} for i in (1, 2)], "housekeeping_tasks": [], "maintenance_requests": []}
+    for name, rows in snapshot.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/snapshot/{name}.parquet")
+    days = ("2024-07-01", "2024-07-06")
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: f"{tmp_path}/scratch")
+    for until, after in ((30, 0), (90, 25)):
+        part = [row for row in log if after < row["seq"] <= until]
+        frame(spark, "request_log", part + part[:3]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        got = live.stream_availability(spark, f"{tmp_path}/snapshot", f"{tmp_path}/log", f"{tmp_path}/state",
+                                       f"{tmp_path}/progress", *days).collect()
+        if until == 30:
+            settled = spark.read.parquet(f"{tmp_path}/scratch/replay-commands-*")
+            assert settled.count() == sum(row["op"] != "room_status" for row in part)
+        t = Tables(spark, f"{tmp_path}/snapshot").override(request_log=frame(spark, "request_log", log[:log.index(part[-1]) + 1]))
+        last = booking_versions(t).filter("to_seq IS NULL").withColumnRenamed("booking_id", "id")
+        board = room_status_board(t).select(F.col("room_id").alias("id"), "status")
+        want = availability_calendar(t.override(bookings=last, rooms=t.rooms.drop("status").join(board, "id")), *days)
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect()))
+        assert len({row.booked for row in got}) > 2
